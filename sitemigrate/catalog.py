@@ -9,11 +9,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import site
+from .plans import audits, reports, run, site
+from .sources import validate
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    # the migration and its staging views
     "migrate_posts": site.migrate_posts,
     "migrate_posts_as_written": site.migrate_posts_as_written,
     "migrate_postmeta": site.migrate_postmeta,
@@ -26,4 +28,48 @@ JOBS: dict[str, Job] = {
     "migrate_term_taxonomy": site.migrate_term_taxonomy,
     "migrate_term_relationships": site.migrate_term_relationships,
     "term_slugs": site.term_slugs,
+    # whole-site runs
+    "migrate_site": run.migrate_site_job,
+    "resume_site_migration": run.resume_site_migration_job,
+    "incremental_posts_merge": run.incremental_posts_merge_job,
+    "validate_sources": validate.validate_sources_job,
+    # audits
+    "unmigrated_items": audits.unmigrated_items,
+    "term_migration_status": audits.term_migration_status,
+    "body_cleanup_audit": audits.body_cleanup_audit,
+    "meta_value_profile": audits.meta_value_profile,
+    "field_change_history": audits.field_change_history,
+    "posts_as_of": audits.posts_as_of,
+    "unknown_code_values": audits.unknown_code_values,
+    "name_clash_terms": audits.name_clash_terms,
+    "orphan_rows": audits.orphan_rows,
+    "revision_drift": audits.revision_drift,
+    "slug_collisions": audits.slug_collisions,
+    "post_name_collisions": audits.post_name_collisions,
+    "degree_word_variants": audits.degree_word_variants,
+    "duplicate_titles": audits.duplicate_titles,
+    "multi_alias_posts": audits.multi_alias_posts,
+    "multi_parent_terms": audits.multi_parent_terms,
+    "redirect_map": audits.redirect_map,
+    "shared_label_codes": audits.shared_label_codes,
+    # reports
+    "published_facet_counts": reports.published_facet_counts,
+    "degree_class_cube": reports.degree_class_cube,
+    "award_amount_by_major": reports.award_amount_by_major,
+    "gpa_requirement_counts": reports.gpa_requirement_counts,
+    "deadline_calendar": reports.deadline_calendar,
+    "expire_posts": reports.expire_posts,
+    "open_scholarships": reports.open_scholarships,
+    "approx_award_quantiles": reports.approx_award_quantiles,
+    "posts_per_major_year": reports.posts_per_major_year,
+    "post_documents": reports.post_documents,
+    "term_cooccurrence": reports.term_cooccurrence,
+    "keyword_search": reports.keyword_search,
+    "word_document_frequency": reports.word_document_frequency,
+    "top_words_per_major": reports.top_words_per_major,
+    "approx_distinct_words": reports.approx_distinct_words,
+    "approx_top_words": reports.approx_top_words,
+    "author_activity": reports.author_activity,
+    "revision_history": reports.revision_history,
+    "monthly_edit_activity": reports.monthly_edit_activity,
 }

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..config import MigrationConfig
+from ..session import materialize
 from ..sources.tables import Sources
 from . import meta, posts, taxonomy
 
@@ -63,16 +64,21 @@ class SitePlan:
         return taxonomy.new_terms(self.spark, self.source_terms, self.class_meta,
                                   self.major_meta, self.cfg)
 
-    @cached_property
-    def terms(self) -> DataFrame:
-        return (taxonomy.term_table(self.source_terms, self.new_terms)
-                .select(*taxonomy.TERM_COLUMNS))
-
     @cached_property
     def taxonomy_rows(self) -> DataFrame:
-        """Taxonomy rows with term names, before counts."""
-        return taxonomy.taxonomy_rows(self.src.term_data, self.src.term_hierarchy,
+        """Terms with their taxonomy ids, names, slugs and parents, before counts.
+
+        Their number is bounded by the source vocabulary plus the code lists, and every
+        later table joins them, so they are computed once and written to the shared
+        folder: later plans start from that small table instead of re-deriving it.
+        """
+        rows = taxonomy.taxonomy_rows(self.src.term_data, self.src.term_hierarchy,
                                       self.source_terms, self.new_terms)
+        return materialize(rows, "taxonomy-rows")
+
+    @cached_property
+    def terms(self) -> DataFrame:
+        return self.taxonomy_rows.select(*taxonomy.TERM_COLUMNS)
 
     @cached_property
     def links(self) -> DataFrame:

@@ -99,7 +99,8 @@ def taxonomy_rows(term_data: DataFrame, term_hierarchy: DataFrame, sources: Data
            .join(stats.withColumn("_k", F.lit(0)), "_k")
            .withColumn("term_taxonomy_id", F.col("term_id") - F.col("max_src") + F.col("n_src"))
            .withColumn("parent", F.lit(0).cast("bigint")))
-    cols = ["term_taxonomy_id", "term_id", "taxonomy", "description", "parent", "name"]
+    cols = ["term_taxonomy_id", "term_id", "taxonomy", "description", "parent", "name",
+            "slug", "term_group"]
     return src.select(*cols).unionByName(new.select(*cols))
 
 

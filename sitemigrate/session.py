@@ -56,3 +56,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(location)
     return location
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Cuts lineage for tables that several later plans join, so they are computed once and
+    survive the loss of the executors that built them.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -22,14 +22,13 @@ def sf_dir(sf: str = "0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "sitemigrate-tests", master="local[*]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    if not os.environ.get("SPARK_CHECKPOINT_DIR"):
+        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="sitemigrate-tests-")
+    else:
+        conf["spark.checkpoint.dir"] = os.environ["SPARK_CHECKPOINT_DIR"]
+    session = build_session("sitemigrate-tests", master="local[*]", conf=conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="sitemigrate-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
