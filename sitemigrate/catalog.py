@@ -9,8 +9,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import audits, reports, run, site
+from .plans import audits, hierarchy, reports, run, site
 from .sources import validate
+from .streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -72,4 +73,16 @@ JOBS: dict[str, Job] = {
     "author_activity": reports.author_activity,
     "revision_history": reports.revision_history,
     "monthly_edit_activity": reports.monthly_edit_activity,
+    # hierarchy and grouping
+    "category_paths": hierarchy.category_paths,
+    "category_rollup_counts": hierarchy.category_rollup_counts,
+    "hierarchy_cycles": hierarchy.hierarchy_cycles,
+    "duplicate_post_groups": hierarchy.duplicate_post_groups,
+    # streaming
+    "stream_posts_upsert": streams.stream_posts_upsert,
+    "stream_postmeta_latest": streams.stream_postmeta_latest,
+    "stream_unknown_codes": streams.stream_unknown_codes,
+    "stream_term_links": streams.stream_term_links,
+    "stream_facet_counts": streams.stream_facet_counts,
+    "stream_word_frequency": streams.stream_word_frequency,
 }
