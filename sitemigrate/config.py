@@ -1,6 +1,6 @@
 """Migration settings: content types, field keys, code lists and the two presets.
 
-Code lists are plain Python data so that a site can pass its own. ``test_major_labels``
+Code lists are plain Python data so that a site can pass its own. ``synthetic_major_labels``
 builds the synthetic list the bundled test tables use; ``SITE_MAJOR_LABELS`` is the list of
 the production scholarship site.
 """
@@ -89,7 +89,7 @@ MAJOR_META_KEY = "field_majors_value"
 DEGREE_INDEX_TYPE = "field_15"
 
 
-def test_major_labels(n: int = 114) -> tuple[str, ...]:
+def synthetic_major_labels(n: int = 114) -> tuple[str, ...]:
     """Synthetic major list: code k is 'Major k', except shared codes reuse their partner's."""
     labels = [f"Major {k}" for k in range(1, n + 1)]
     for code, partner in SHARED_MAJOR_CODES.items():
@@ -110,7 +110,7 @@ class MigrationConfig:
     post_type: str = "post"
     category_taxonomy: str = "category"
     class_labels: tuple[str, ...] = CLASS_LABELS
-    major_labels: tuple[str, ...] = field(default_factory=test_major_labels)
+    major_labels: tuple[str, ...] = field(default_factory=synthetic_major_labels)
     other_major_label: str = OTHER_MAJOR_LABEL
     degree_names: tuple[str, ...] = DEGREE_NAMES
     fragments: tuple[str, ...] = EMPTY_PARAGRAPHS

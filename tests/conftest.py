@@ -20,6 +20,11 @@ def sf_dir(sf: str = "0.01") -> str:
     return os.path.join(DATA_ROOT, f"sf{sf}")
 
 
+def odd_dir() -> str:
+    """Small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(DATA_ROOT, "odd")
+
+
 @pytest.fixture(scope="session")
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
