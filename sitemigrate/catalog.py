@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import audits, hierarchy, reports, run, site
+from .plans import audits, hierarchy, learn, legacy, reports, run, similarity, site
 from .sources import validate
 from .streaming import jobs as streams
 
@@ -34,6 +34,7 @@ JOBS: dict[str, Job] = {
     "resume_site_migration": run.resume_site_migration_job,
     "incremental_posts_merge": run.incremental_posts_merge_job,
     "validate_sources": validate.validate_sources_job,
+    "migrate_site_as_written": legacy.migrate_site_as_written,
     # audits
     "unmigrated_items": audits.unmigrated_items,
     "term_migration_status": audits.term_migration_status,
@@ -78,6 +79,10 @@ JOBS: dict[str, Job] = {
     "category_rollup_counts": hierarchy.category_rollup_counts,
     "hierarchy_cycles": hierarchy.hierarchy_cycles,
     "duplicate_post_groups": hierarchy.duplicate_post_groups,
+    # similarity and learning
+    "near_duplicate_posts": similarity.near_duplicate_posts,
+    "predict_missing_majors": learn.predict_missing_majors,
+    "topic_clusters": learn.topic_clusters,
     # streaming
     "stream_posts_upsert": streams.stream_posts_upsert,
     "stream_postmeta_latest": streams.stream_postmeta_latest,

@@ -70,3 +70,23 @@ def test_taxonomy_and_links(site):
     assert {k: v[2] for k, v in tax.items()} == {1: 1, 2: 1, 3: 0, 4: 1, 5: 0, 6: 1, 7: 1, 8: 1, 9: 1}
     links = sorted((r.object_id, r.term_taxonomy_id) for r in site.links.collect())
     assert links == [(1, 1), (1, 4), (1, 6), (1, 7), (2, 2), (2, 8), (2, 9)]
+
+
+def test_legacy_migration_reproduces_the_script(spark, golden):
+    from sitemigrate.plans.legacy import LegacyMigration
+    labels = list(synthetic_major_labels())
+    labels[47] = "Film and Media Studies (IDS)"
+    legacy = LegacyMigration(Sources(spark, golden),
+                             MigrationConfig(major_labels=tuple(labels), preset="as_written"))
+    terms = {r.term_id: r.slug for r in legacy.terms.collect()}
+    assert terms == {10: "law_", 20: "arts_and_sciences", 21: "undergraduate", 22: "graduate",
+                     23: "professional", 24: "college_freshman", 25: "high_school_senior",
+                     26: "999", 27: "film_and_media_studies_(ids)"}
+    tax = {r.term_taxonomy_id: (r.term_id, r.taxonomy, r["count"]) for r in legacy.term_taxonomy.collect()}
+    assert {k: v[0] for k, v in tax.items()} == {1: 10, 2: 20, 3: 21, 4: 22, 5: 23, 6: 24, 7: 26, 8: 27}
+    assert {k for k, v in tax.items() if v[2] == 1} == {4, 6, 7, 8}
+    assert all(v[2] in (0, 1) for v in tax.values())
+    before = sorted(tuple(r) for r in legacy.links_before_remap.collect())
+    assert before == [(1, 4), (1, 6), (1, 10), (2, 7), (2, 8), (2, 20), (3, 20)]
+    final = sorted(tuple(r) for r in legacy.term_relationships.collect())
+    assert final == [(1, 0), (1, 1), (1, 6), (2, 0), (2, 2), (2, 8), (3, 2)]
