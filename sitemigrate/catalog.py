@@ -35,6 +35,23 @@ JOBS: dict[str, Job] = {
     "incremental_posts_merge": run.incremental_posts_merge_job,
     "validate_sources": validate.validate_sources_job,
     "migrate_site_as_written": legacy.migrate_site_as_written,
+    # steps of the legacy parity run
+    "key_violations": legacy.key_violations,
+    "legacy_link_audit": legacy.legacy_link_audit,
+    "latest_revision": legacy.latest_revision,
+    "used_terms": legacy.used_terms,
+    "category_taxonomy": legacy.category_taxonomy,
+    "current_revision": legacy.current_revision,
+    "attach_alias": legacy.attach_alias,
+    "direct_links": legacy.direct_links,
+    "index_to_meta": legacy.index_to_meta,
+    "multi_value_meta": legacy.multi_value_meta,
+    "derive_terms": legacy.derive_terms,
+    "classify_by_slug": legacy.classify_by_slug,
+    "classify_by_usage": legacy.classify_by_usage,
+    "link_by_value": legacy.link_by_value,
+    "remap_keys": legacy.remap_keys_job,
+    "refresh_counts": legacy.refresh_counts,
     # audits
     "unmigrated_items": audits.unmigrated_items,
     "term_migration_status": audits.term_migration_status,

@@ -56,14 +56,15 @@ def assign_ids(df: DataFrame, id_col: str, order_by: Sequence[Column | str], sta
 
 
 def remap_keys(df: DataFrame, col: str, mapping: DataFrame, unique_by: Sequence[str],
-               on_miss: str = "zero") -> DataFrame:
+               on_miss: str = "zero", keep_old: str | None = None) -> DataFrame:
     """Swap ``col`` for the mapped key, skipping rows whose move would collide.
 
     ``mapping`` has columns ``old`` and ``new``; an old key with several new keys takes the
     lowest. A row moves only if no row held its new key (together with the other
     ``unique_by`` columns) before the change and it has the lowest old value among the rows
     wanting that key; one of exact duplicates moves. A row with no mapping becomes 0
-    (``on_miss="zero"``), stays (``"keep"``) or is dropped (``"drop"``).
+    (``on_miss="zero"``), stays (``"keep"``) or is dropped (``"drop"``). ``keep_old`` names
+    a column that keeps each row's value before the change.
     """
     others = [c for c in unique_by if c != col]
     m = mapping.groupBy("old").agg(F.min("new").alias("_new"))
@@ -77,5 +78,7 @@ def remap_keys(df: DataFrame, col: str, mapping: DataFrame, unique_by: Sequence[
     w = Window.partitionBy(*others, "_want").orderBy(F.col(col))
     rows = rows.withColumn("_first", F.row_number().over(w) == 1)
     moves = (F.col("_want") == F.col(col)) | (F.col("_held").isNull() & F.col("_first"))
+    if keep_old:
+        rows = rows.withColumn(keep_old, F.col(col))
     return (rows.withColumn(col, F.when(moves, F.col("_want")).otherwise(F.col(col)))
                 .drop("_new", "_want", "_held", "_first"))

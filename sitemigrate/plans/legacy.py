@@ -70,6 +70,8 @@ class LegacyMigration:
                                F.coalesce("description", F.lit("")).alias("description"),
                                "parent").distinct()
         tax = materialize(self._taxonomy_batch(category, cfg.category_taxonomy, None), "legacy-tax")
+        self.source_terms = source_terms
+        self.category_rows = tax
 
         # Degree words staged as meta, then the three degree terms and their rows.
         degree_meta = (src.search_index.where(F.col("type") == DEGREE_INDEX_TYPE)
@@ -116,6 +118,11 @@ class LegacyMigration:
                                       F.col("tid").alias("term_taxonomy_id")).distinct()
         links = by_value.unionByName(direct)
 
+        self.staged_meta = staged
+        self.by_value_links = by_value
+        self.direct_links = direct
+        self.degree_meta = degree_meta
+
         # Scalar meta, then the staged keys are deleted.
         scalar = meta_plan.scalar_meta_as_written(src.content_type_scholarship)
         postmeta = delete_where(staged.unionByName(scalar),
@@ -128,9 +135,12 @@ class LegacyMigration:
                               .withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint")))
         mapping = tax.select(F.col("term_id").alias("old"), F.col("term_taxonomy_id").alias("new"))
         self.links_before_remap = links
-        self.term_relationships = remap_keys(links, "term_taxonomy_id", mapping,
-                                             ["object_id", "term_taxonomy_id"], on_miss="zero")
+        remapped = remap_keys(links, "term_taxonomy_id", mapping, ["object_id", "term_taxonomy_id"],
+                              on_miss="zero", keep_old="before")
+        self.remapped = remapped
+        self.term_relationships = remapped.drop("before")
         self.terms = terms.withColumn("term_group", F.lit(0).cast("bigint"))
+        self.taxonomy = tax
         self.postmeta = postmeta
         self.posts = posts_plan.migrate_posts_as_written(src.node, src.node_revisions, src.url_alias, cfg)
 
@@ -154,4 +164,116 @@ def migrate_site_as_written(spark: SparkSession, location: str) -> DataFrame:
     return out.unionByName(empty)
 
 
-__all__ = ["LegacyMigration", "migrate_site_as_written", "latest_rows"]
+def _legacy(spark: SparkSession, location: str) -> LegacyMigration:
+    return LegacyMigration(Sources(spark, location))
+
+
+def key_violations(spark: SparkSession, location: str) -> DataFrame:
+    """Keys the legacy run would have written twice, per target: the rows a site database
+    with its usual keys would have rejected."""
+    from ..operators.tables import key_violations as dup
+    legacy = _legacy(spark, location)
+    checks = [("posts", legacy.posts, ["id"]),
+              ("terms", legacy.terms, ["term_id"]),
+              ("term_taxonomy", legacy.term_taxonomy, ["term_id", "taxonomy"]),
+              ("term_relationships", legacy.term_relationships, ["object_id", "term_taxonomy_id"])]
+    parts = [dup(df, cols).select(F.lit(name).alias("target"),
+                                  F.to_json(F.struct(*cols)).alias("key"),
+                                  F.col("count").alias("rows"))
+             for name, df, cols in checks]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def legacy_link_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Each legacy link before and after the key remap, and what the remap did to it."""
+    rows = _legacy(spark, location).remapped
+    outcome = (F.when(F.col("term_taxonomy_id") == F.col("before"), F.lit("kept"))
+               .when(F.col("term_taxonomy_id") == 0, F.lit("zeroed")).otherwise(F.lit("moved")))
+    return rows.select("object_id", F.col("before").alias("before_id"),
+                       F.col("term_taxonomy_id").alias("after_id"), outcome.alias("outcome"))
+
+
+def latest_revision(spark: SparkSession, location: str) -> DataFrame:
+    """Every class-field row at its item's largest revision, ties and NULLs kept."""
+    return latest_rows(Sources(spark, location).content_field_class, "nid", "vid")
+
+
+def used_terms(spark: SparkSession, location: str) -> DataFrame:
+    """Source terms with a hierarchy row and at least one tagged item."""
+    from .taxonomy import used_terms as used
+    src = Sources(spark, location)
+    return used(src.term_data, src.term_hierarchy, src.term_node).select("tid", "name")
+
+
+def category_taxonomy(spark: SparkSession, location: str) -> DataFrame:
+    """The legacy run's category rows: one per used term and parent."""
+    return _legacy(spark, location).category_rows
+
+
+def current_revision(spark: SparkSession, location: str) -> DataFrame:
+    """Each item joined to the revision its vid points at; items without one drop out."""
+    src = Sources(spark, location)
+    shown = src.node_revisions.select("vid", "body", "teaser").dropDuplicates(["vid"])
+    return src.node.select("nid", "vid", "type").join(shown, "vid")
+
+
+def attach_alias(spark: SparkSession, location: str) -> DataFrame:
+    """Migrated items with every alias of theirs; no alias gives NULL, several fan out."""
+    src = Sources(spark, location)
+    cfg = MigrationConfig()
+    nodes = (posts_plan.content_nodes(src.node, cfg).select("nid")
+             .withColumn("src", posts_plan.alias_key("nid", cfg)))
+    return nodes.join(src.url_alias.select("src", "dst"), "src", "left").select("nid", "dst")
+
+
+def direct_links(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct (item, term id) tag pairs, as the legacy run links them."""
+    return _legacy(spark, location).direct_links
+
+
+def index_to_meta(spark: SparkSession, location: str) -> DataFrame:
+    """Degree words of the search index staged as meta rows, repeats and all items kept."""
+    return _legacy(spark, location).degree_meta
+
+
+def multi_value_meta(spark: SparkSession, location: str) -> DataFrame:
+    """Class and major values of every item's latest revision, staged as legacy meta rows."""
+    staged = _legacy(spark, location).staged_meta
+    return staged.where(F.col("meta_key").isin(CLASS_META_KEY, MAJOR_META_KEY))
+
+
+def derive_terms(spark: SparkSession, location: str) -> DataFrame:
+    """Terms the legacy run derives from staged class and major values, with their ids."""
+    legacy = _legacy(spark, location)
+    return legacy.terms.join(legacy.source_terms.select("term_id"), "term_id", "left_anti")
+
+
+def classify_by_slug(spark: SparkSession, location: str) -> DataFrame:
+    """Degree and class rows the legacy run assigns by slug list (class typo included)."""
+    return _legacy(spark, location).taxonomy.where(F.col("taxonomy").isin("degree", "class"))
+
+
+def classify_by_usage(spark: SparkSession, location: str) -> DataFrame:
+    """Major rows the legacy run assigns to every term named like a staged major value."""
+    return _legacy(spark, location).taxonomy.where(F.col("taxonomy") == "major")
+
+
+def link_by_value(spark: SparkSession, location: str) -> DataFrame:
+    """Legacy links from staged values to every term with an equal name, repeats kept."""
+    return _legacy(spark, location).by_value_links
+
+
+def remap_keys_job(spark: SparkSession, location: str) -> DataFrame:
+    """The legacy links after the key remap."""
+    return _legacy(spark, location).term_relationships
+
+
+def refresh_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Legacy taxonomy rows with their link counts, taken before the remap."""
+    return _legacy(spark, location).term_taxonomy
+
+
+__all__ = ["LegacyMigration", "migrate_site_as_written", "key_violations", "legacy_link_audit"]
