@@ -21,13 +21,10 @@ def latest_rows(df: DataFrame, key: str = "nid", version: str = "vid") -> DataFr
 
 
 def latest_row(df: DataFrame, key: str = "nid", version: str = "vid") -> DataFrame:
-    """One row per key: the row with the largest version.
+    """One row per key: the row at the largest version.
 
-    For tables where a version identifies one row up to exact copies. The row is carried
-    as a struct led by the version, so the pick is one partial aggregate and one shuffle.
+    For tables where a version identifies one row up to exact copies: the latest rows are
+    found as in ``latest_rows`` and their copies collapse in a hash aggregate, so no wide
+    row is sorted.
     """
-    cols = [c for c in df.columns if c not in (key, version)]
-    best = F.max(F.struct(F.col(version), *[F.col(c) for c in cols])).alias("_best")
-    return (df.where(F.col(key).isNotNull() & F.col(version).isNotNull())
-              .groupBy(key).agg(best)
-              .select(key, *[F.col(f"_best.{c}").alias(c) for c in (version, *cols)]))
+    return latest_rows(df, key, version).distinct()

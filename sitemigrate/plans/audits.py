@@ -55,8 +55,8 @@ def body_cleanup_audit(spark: SparkSession, location: str) -> DataFrame:
     cfg = MigrationConfig()
     plain, italic = cfg.fragments
     nodes = posts_plan.content_nodes(src.node, cfg).select("nid", "vid")
-    bodies = (nodes.join(src.node_revisions.select("vid", "body").dropDuplicates(["vid"]), "vid")
-              .select(F.col("nid").alias("post_id"), "body"))
+    bodies = (nodes.join(src.node_revisions.select("vid", "body"), "vid")
+              .select(F.col("nid").alias("post_id"), "body").distinct())
     step1 = F.replace(F.col("body"), F.lit(plain), F.lit(""))
     step2 = F.replace(step1, F.lit(italic), F.lit(""))
     lookalike = "(?i)" + "|".join(frag for frag in (plain, italic))

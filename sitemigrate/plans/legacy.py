@@ -216,8 +216,8 @@ def category_taxonomy(spark: SparkSession, location: str) -> DataFrame:
 def current_revision(spark: SparkSession, location: str) -> DataFrame:
     """Each item joined to the revision its vid points at; items without one drop out."""
     src = Sources(spark, location)
-    shown = src.node_revisions.select("vid", "body", "teaser").dropDuplicates(["vid"])
-    return src.node.select("nid", "vid", "type").join(shown, "vid")
+    shown = src.node_revisions.select("vid", "body", "teaser")
+    return src.node.select("nid", "vid", "type").join(shown, "vid").distinct()
 
 
 def attach_alias(spark: SparkSession, location: str) -> DataFrame:

@@ -41,17 +41,16 @@ def migrate_posts(node: DataFrame, revisions: DataFrame, url_alias: DataFrame,
                   cfg: MigrationConfig | None = None) -> DataFrame:
     """One post per migrated item: its shown revision's body and teaser, its public name.
 
-    The node side is joined to its alias first (small rows), then to the revisions, which
-    are shuffled once by revision id; the de-duplication of repeated revision rows reuses
-    that partitioning.
+    The node side is joined to its alias first (small rows), then to the revisions by
+    revision id. Repeated revision rows are exact copies, so the finished post rows are
+    de-duplicated with a hash aggregate: only shown revisions move, and no body is sorted.
     """
     cfg = cfg or MigrationConfig()
     nodes = (content_nodes(node, cfg)
              .select("nid", "vid", "uid", "title", "created", "changed", "status")
              .withColumn("src", alias_key("nid", cfg)))
     named = nodes.join(primary_aliases(url_alias, cfg), "src", "left")
-    shown = revisions.select("vid", "body", "teaser").dropDuplicates(["vid"])
-    rows = named.join(shown, "vid")
+    rows = named.join(revisions.select("vid", "body", "teaser"), "vid")
     return rows.select(
         F.col("nid").alias("id"),
         F.col("uid").alias("post_author"),
@@ -63,7 +62,7 @@ def migrate_posts(node: DataFrame, revisions: DataFrame, url_alias: DataFrame,
         epoch_to_datetime("changed").alias("post_modified"),
         F.lit(cfg.post_type).alias("post_type"),
         flag_label("status").alias("post_status"),
-    )
+    ).distinct()
 
 
 def migrate_posts_as_written(node: DataFrame, revisions: DataFrame, url_alias: DataFrame,
