@@ -33,6 +33,7 @@ JOBS: dict[str, Job] = {
     "migrate_site": run.migrate_site_job,
     "resume_site_migration": run.resume_site_migration_job,
     "incremental_posts_merge": run.incremental_posts_merge_job,
+    "incremental_taxonomy_merge": run.incremental_taxonomy_merge_job,
     "validate_sources": validate.validate_sources_job,
     "migrate_site_as_written": legacy.migrate_site_as_written,
     # steps of the legacy parity run

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..config import MigrationConfig
-from ..session import shared_dir
+from ..operators.keys import assign_ids
+from ..session import materialize, shared_dir
 from ..sources.publish import TargetStore, Written, empty_like, source_fingerprint
 from ..sources.schemas import SOURCE_SCHEMAS, TARGET_ORDER, TARGET_SCHEMAS
 from ..sources.tables import Sources
@@ -222,3 +223,88 @@ def resume_site_migration_job(spark: SparkSession, location: str) -> DataFrame:
 def incremental_posts_merge_job(spark: SparkSession, location: str) -> DataFrame:
     """Merge changed posts into the migration published under the shared folder."""
     return incremental_posts_merge(spark, location)
+
+
+def incremental_taxonomy_merge(spark: SparkSession, location: str, target: str | None = None,
+                               cfg: MigrationConfig | None = None) -> DataFrame:
+    """Add new terms, taxonomy rows and links from current sources, keeping published ids.
+
+    Published terms keep their ids: source terms are matched by source id, the others by
+    group and name. A new term gets the next free id; a source id already taken by another
+    published term also gets the next free id. Taxonomy rows keep their ids likewise, and
+    links are rebuilt from the current sources onto the stable ids, with counts taken last.
+    Published terms no longer in use stay, with a count of 0. Returns the taxonomy rows.
+    """
+    cfg = cfg or MigrationConfig()
+    store = TargetStore(spark, target or default_target(spark))
+    previous = store.published()
+    site = SitePlan(Sources(spark, location), cfg)
+    fresh = site.taxonomy_rows
+    if "terms" not in previous:
+        return _first_taxonomy(spark, location, target, cfg)
+    old_terms = store.read("terms")
+    old_tax = store.read("term_taxonomy")
+    is_cat = F.col("taxonomy") == cfg.category_taxonomy
+    ident = F.when(is_cat, F.col("term_id").cast("string")).otherwise(F.col("name"))
+    old_keys = old_terms.select("taxonomy", ident.alias("_ident"), F.col("term_id").alias("_old_id"))
+    keyed = fresh.withColumn("_ident", ident).join(old_keys, ["taxonomy", "_ident"], "left")
+    taken = old_terms.select(F.col("term_id").alias("_taken"))
+    wanted = keyed.where(F.col("_old_id").isNull())
+    # A new source term keeps its source id unless that id is already published.
+    keeps_own = (wanted.where(is_cat).join(taken, F.col("term_id") == F.col("_taken"), "left_anti")
+                 .withColumn("_new_id", F.col("term_id")))
+    needs_id = wanted.join(keeps_own.select("taxonomy", "_ident"), ["taxonomy", "_ident"], "left_anti")
+    top = (old_terms.select("term_id").unionByName(keeps_own.select(F.col("_new_id").alias("term_id")))
+           .agg((F.coalesce(F.max("term_id"), F.lit(0)) + 1).alias("start")))
+    numbered = assign_ids(needs_id, "_new_id", ["term_id"], start_from=top)
+    new_terms = keeps_own.unionByName(numbered.select(*keeps_own.columns))
+    stable = (keyed.where(F.col("_old_id").isNotNull()).withColumn("_new_id", F.col("_old_id"))
+              .unionByName(new_terms.select(*keyed.columns, "_new_id")))
+    id_map = stable.select(F.col("term_taxonomy_id").alias("_fresh_tt"), F.col("_new_id"), "taxonomy",
+                           "name", "slug", "description", "parent", "term_id")
+    old_tt = old_tax.select(F.col("term_id").alias("_new_id"), "taxonomy",
+                            F.col("term_taxonomy_id").alias("_old_tt"))
+    with_tt = id_map.join(old_tt, ["_new_id", "taxonomy"], "left")
+    tt_top = old_tax.agg((F.coalesce(F.max("term_taxonomy_id"), F.lit(0)) + 1).alias("start"))
+    new_tt = assign_ids(with_tt.where(F.col("_old_tt").isNull()), "_tt", ["_new_id"], start_from=tt_top)
+    resolved = (with_tt.where(F.col("_old_tt").isNotNull()).withColumn("_tt", F.col("_old_tt"))
+                .unionByName(new_tt.select(*with_tt.columns, "_tt")))
+    resolved = materialize(resolved, "merge-taxonomy")
+    # Parents name term ids, so they follow their terms onto the stable ids.
+    parent_map = resolved.where(is_cat).select(F.col("term_id").alias("parent"),
+                                               F.col("_new_id").alias("_stable_parent"))
+    rows = (resolved.join(parent_map, "parent", "left")
+            .withColumn("parent", F.when(F.col("parent") == 0, F.lit(0))
+                        .otherwise(F.coalesce("_stable_parent", F.lit(0))).cast("bigint")))
+    links = (site.links.join(rows.select(F.col("_fresh_tt").alias("term_taxonomy_id"), "_tt"),
+                             "term_taxonomy_id")
+             .select("object_id", F.col("_tt").alias("term_taxonomy_id"), "taxonomy").distinct())
+    merged_terms = (old_terms.join(rows.select(F.col("_new_id").alias("term_id"), "taxonomy"),
+                                   ["term_id", "taxonomy"], "left_anti")
+                    .unionByName(rows.select(F.col("_new_id").alias("term_id"), "name", "slug",
+                                             F.lit(0).cast("bigint").alias("term_group"), "taxonomy")))
+    current = rows.select(F.col("_tt").alias("term_taxonomy_id"), F.col("_new_id").alias("term_id"),
+                          "taxonomy", "description", "parent")
+    kept = (old_tax.drop("count")
+            .join(current.select("term_taxonomy_id"), "term_taxonomy_id", "left_anti"))
+    merged_tax = taxonomy.with_counts(current.unionByName(kept), links)
+    run_id = store.start_run(source_fingerprint(spark, location, SOURCE_SCHEMAS))
+    written = dict(previous)
+    written["terms"] = store.write_target(run_id, "terms", merged_terms)
+    written["term_relationships"] = store.write_target(run_id, "term_relationships", links)
+    written["term_taxonomy"] = store.write_target(run_id, "term_taxonomy", merged_tax)
+    problems = [p for p in _violations(spark, written) if not p.startswith("orphan link post")]
+    if problems:
+        raise TargetCheckFailed("; ".join(problems))
+    store.publish(run_id, written, detail={"merge": "taxonomy"})
+    return spark.read.parquet(written["term_taxonomy"].path)
+
+
+def _first_taxonomy(spark, location, target, cfg) -> DataFrame:
+    migrate_site(spark, location, target, cfg)
+    return TargetStore(spark, target or default_target(spark)).read("term_taxonomy")
+
+
+def incremental_taxonomy_merge_job(spark: SparkSession, location: str) -> DataFrame:
+    """Merge new terms and links into the migration published under the shared folder."""
+    return incremental_taxonomy_merge(spark, location)

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..config import MigrationConfig
 from ..functions.text import slugify
-from ..operators.keys import assign_ids, numeric_bucket
+from ..operators.keys import assign_ids
+
+# Term ids are numbered within buckets of this many consecutive ids.
+ID_BUCKET_WIDTH = 1 << 16
 
 TERM_COLUMNS = ("term_id", "name", "slug", "term_group", "taxonomy")
 TAXONOMY_COLUMNS = ("term_taxonomy_id", "term_id", "taxonomy", "description", "parent", "count")
@@ -90,7 +93,7 @@ def taxonomy_rows(term_data: DataFrame, term_hierarchy: DataFrame, sources: Data
     consecutively after the largest source id, follow the number of source terms.
     """
     src = assign_ids(sources, "term_taxonomy_id", ["term_id"],
-                     bucket=numeric_bucket(term_data, "tid", apply_to="term_id"))
+                     bucket=F.floor(F.col("term_id") / F.lit(ID_BUCKET_WIDTH)))
     src = (src.join(category_parents(term_hierarchy, sources), "term_id", "left")
               .withColumn("parent", F.coalesce("parent", F.lit(0)).cast("bigint")))
     stats = sources.agg(F.count("*").alias("n_src"),

@@ -98,3 +98,30 @@ def test_incremental_merge_ends_equal_to_a_fresh_migration(spark):
     events = len(store.events())
     run.incremental_posts_merge(spark, current, target)
     assert len(store.events()) == events
+
+
+def test_taxonomy_merge_keeps_published_ids(spark):
+    target = tempfile.mkdtemp(prefix="targets-")
+    run.migrate_site(spark, write_site(spark, GOLDEN), target)
+    store = TargetStore(spark, target)
+    old_terms = {(r.taxonomy, r.name): r.term_id for r in store.read("terms").collect()}
+    old_tax = {(r.term_id, r.taxonomy): r.term_taxonomy_id for r in store.read("term_taxonomy").collect()}
+    changed = dict(GOLDEN)
+    # Made-up additions: a new tag term on item 2 and a new major code on item 1.
+    changed["term_data"] = GOLDEN["term_data"] + [(5, 1, "Zoology Club", "d5", 0)]
+    changed["term_hierarchy"] = GOLDEN["term_hierarchy"] + [(5, 20)]
+    changed["term_node"] = GOLDEN["term_node"] + [(2, 5)]
+    changed["content_field_fields"] = GOLDEN["content_field_fields"] + [(12, 0, 1, "7")]
+    tax = run.incremental_taxonomy_merge(spark, write_site(spark, changed), target)
+    terms = {(r.taxonomy, r.name): r.term_id for r in store.read("terms").collect()}
+    for key, term_id in old_terms.items():
+        assert terms[key] == term_id
+    rows = {(r.term_id, r.taxonomy): r for r in tax.collect()}
+    for key, tt in old_tax.items():
+        assert rows[key].term_taxonomy_id == tt
+    assert terms[("category", "Zoology Club")] == 5
+    assert terms[("major", "Major 7")] > max(old_terms.values())
+    assert rows[(5, "category")].parent == 20
+    links = store.read("term_relationships")
+    assert {r.term_taxonomy_id for r in links.collect()} <= {r.term_taxonomy_id for r in rows.values()}
+    assert sum(r["count"] for r in rows.values()) == links.count()
