@@ -74,9 +74,7 @@ class LegacyMigration:
         self.category_rows = tax
 
         # Degree words staged as meta, then the three degree terms and their rows.
-        degree_meta = (src.search_index.where(F.col("type") == DEGREE_INDEX_TYPE)
-                       .select(F.col("sid").alias("post_id"), F.lit(DEGREE_META_KEY).alias("meta_key"),
-                               F.col("word").alias("meta_value")))
+        degree_meta = _degree_meta(src)
         start = source_terms.agg((F.coalesce(F.max("term_id"), F.lit(0)) + 1).alias("start"))
         seeds = spark.createDataFrame([(i, n) for i, n in enumerate(cfg.degree_names)],
                                       "pos int, name string")
@@ -114,8 +112,7 @@ class LegacyMigration:
         by_value = (staged.where(F.col("meta_value").isNotNull())
                     .join(named_tax, match_key("meta_value") == F.col("_k"))
                     .select(F.col("post_id").alias("object_id"), "term_taxonomy_id"))
-        direct = src.term_node.select(F.col("nid").alias("object_id"),
-                                      F.col("tid").alias("term_taxonomy_id")).distinct()
+        direct = _direct_links(src)
         links = by_value.unionByName(direct)
 
         self.staged_meta = staged
@@ -231,12 +228,23 @@ def attach_alias(spark: SparkSession, location: str) -> DataFrame:
 
 def direct_links(spark: SparkSession, location: str) -> DataFrame:
     """Distinct (item, term id) tag pairs, as the legacy run links them."""
-    return _legacy(spark, location).direct_links
+    return _direct_links(Sources(spark, location))
 
 
 def index_to_meta(spark: SparkSession, location: str) -> DataFrame:
     """Degree words of the search index staged as meta rows, repeats and all items kept."""
-    return _legacy(spark, location).degree_meta
+    return _degree_meta(Sources(spark, location))
+
+
+def _direct_links(src: Sources) -> DataFrame:
+    return src.term_node.select(F.col("nid").alias("object_id"),
+                                F.col("tid").alias("term_taxonomy_id")).distinct()
+
+
+def _degree_meta(src: Sources) -> DataFrame:
+    return (src.search_index.where(F.col("type") == DEGREE_INDEX_TYPE)
+            .select(F.col("sid").alias("post_id"), F.lit(DEGREE_META_KEY).alias("meta_key"),
+                    F.col("word").alias("meta_value")))
 
 
 def multi_value_meta(spark: SparkSession, location: str) -> DataFrame:

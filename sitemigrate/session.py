@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,14 +35,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep their intermediate tables there, so the folder must be on
-    storage every executor can reach. It is read from the session; a missing setting is an
-    error rather than a silent fall-back to a machine-local folder.
+    storage every executor can reach. It is read from the session. When it is unset, a
+    session with a local master (one machine, nothing to share) gets a new temporary folder
+    as its checkpoint folder; any other session must name shared storage.
     """
     location = spark.conf.get("spark.checkpoint.dir", None)
     if not location:
         location = spark.sparkContext.getCheckpointDir()
     if not location:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        location = tempfile.mkdtemp(prefix="sitemigrate-")
+        spark.sparkContext.setCheckpointDir(location)
+        location = spark.sparkContext.getCheckpointDir() or location
     return location.rstrip("/")
 
 

@@ -73,11 +73,12 @@ def run_item_stream(spark: SparkSession, location: str, state_dir: str, names: S
         if epoch in state.committed_epochs():
             return
         batch = batch.persist()
+        present = {r.tbl for r in batch.groupBy("tbl").count().collect()}
         tables, touched_parts = {}, []
         for name in names:
-            rows = _rows_of(batch, name)
-            if rows.limit(1).count() == 0:
+            if name not in present:
                 continue
+            rows = _rows_of(batch, name)
             item = ITEM_OF.get(name)
             if item is not None:
                 rows = rows.withColumn("_bucket", item_bucket_of(item()))
