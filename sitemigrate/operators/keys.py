@@ -35,7 +35,18 @@ def assign_ids(df: DataFrame, id_col: str, order_by: Sequence[Column | str], sta
     with a column ``start``, supplies a start computed by Spark instead of ``start``.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    tagged = df.withColumn("_bucket", bucket if bucket is not None else F.lit(0))
+    if bucket is None:
+        # One bucket: a plain row number, meant for inputs bounded by a code list.
+        numbered = df.withColumn("_rn", F.row_number().over(Window.orderBy(*order)))
+        if start_from is not None:
+            one = F.broadcast(start_from.select(F.lit(0).alias("_k"), "start"))
+            numbered = (numbered.withColumn("_k", F.lit(0)).join(one, "_k")
+                        .withColumn(id_col, (F.col("start") + F.col("_rn") - 1).cast("bigint"))
+                        .drop("start", "_k"))
+        else:
+            numbered = numbered.withColumn(id_col, (F.lit(start) + F.col("_rn") - 1).cast("bigint"))
+        return numbered.drop("_rn")
+    tagged = df.withColumn("_bucket", bucket)
     numbered = tagged.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
     below = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
