@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns, used by the tests.
+"""Expected-result SQL (DuckDB dialect) stating what each query returns, used by the tests.
 
 Each file is one SELECT over the source tables registered as views under their names.
 """
