@@ -34,6 +34,7 @@ class TargetStore:
         self.spark = spark
         self.location = location.rstrip("/")
         self.log_path = f"{self.location}/_log"
+        self._seq: int | None = None
 
     # -- the event log -------------------------------------------------------------------
     def events(self) -> list:
@@ -47,7 +48,10 @@ class TargetStore:
     def _append(self, run_id: str, event: str, target: str | None = None,
                 path: str | None = None, row_count: int | None = None,
                 detail: dict | None = None) -> None:
-        seq = max((e.seq for e in self.events()), default=0) + 1
+        if self._seq is None:
+            self._seq = max((e.seq for e in self.events()), default=0)
+        self._seq += 1
+        seq = self._seq
         row = (seq, run_id, event, target, path, row_count,
                json.dumps(detail, sort_keys=True) if detail is not None else None, time.time())
         (self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
