@@ -202,7 +202,7 @@ def term_cooccurrence(spark: SparkSession, location: str, min_shared: int = 2) -
     na = per_row.select(F.col("term_taxonomy_id").alias("term_taxonomy_id_a"), F.col("n").alias("na"))
     nb = per_row.select(F.col("term_taxonomy_id").alias("term_taxonomy_id_b"), F.col("n").alias("nb"))
     return (pairs.join(na, "term_taxonomy_id_a").join(nb, "term_taxonomy_id_b")
-            .join(F.broadcast(total.withColumn("_k", F.lit(1))), F.lit(1) == F.col("_k"))
+            .withColumn("_k", F.lit(1)).join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k")
             .select("term_taxonomy_id_a", "term_taxonomy_id_b", "shared",
                     (F.col("shared") * F.col("P") / (F.col("na") * F.col("nb"))).alias("lift")))
 
@@ -264,7 +264,7 @@ def approx_top_words(spark: SparkSession, location: str, share: float = 0.0045)
     idx = Sources(spark, location).search_index
     counts = idx.groupBy("word").agg(F.count("*").alias("n"))
     total = counts.agg(F.sum("n").alias("total_rows")).withColumn("_k", F.lit(1))
-    return (counts.join(F.broadcast(total), F.lit(1) == F.col("_k"))
+    return (counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
             .where(F.col("n") >= F.col("total_rows") * share)
             .select("word", F.col("n").cast("double").alias("est_rows")))
 
