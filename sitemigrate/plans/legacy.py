@@ -14,7 +14,7 @@ from ..config import (CLASS_META_KEY, DEGREE_INDEX_TYPE, DEGREE_META_KEY, MAJOR_
                       MigrationConfig)
 from ..functions.codes import decode_spliced
 from ..functions.text import match_key, slugify_as_written
-from ..operators.keys import assign_ids, numeric_bucket, remap_keys
+from ..operators.keys import assign_ids, remap_keys
 from ..operators.revisions import latest_rows
 from ..operators.tables import delete_where
 from ..session import materialize

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..config import (CLASS_META_KEY, DEGREE_INDEX_TYPE, DEGREE_META_KEY, MAJOR_META_KEY,
+from ..config import (DEGREE_INDEX_TYPE, DEGREE_META_KEY,
                       SCALAR_FIELDS, MigrationConfig)
 from ..functions.codes import decode, decode_spliced
 from ..functions.text import match_key
@@ -99,5 +99,3 @@ def decode_codes_as_written(field_class: DataFrame, field_fields: DataFrame,
             .unionByName(side(field_fields, "field_fields_value", "major",
                               cfg.major_labels, True)))
 
-
-STAGED_KEYS = (DEGREE_META_KEY, CLASS_META_KEY, MAJOR_META_KEY)

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..config import MigrationConfig
-from ..functions.text import match_key
 from ..plans import meta as meta_plan
 from ..plans import posts as posts_plan
 from ..plans import taxonomy
@@ -214,4 +213,4 @@ def stream_word_frequency(spark: SparkSession, location: str, state_dir: str | N
 
 
 __all__ = ["stream_posts_upsert", "stream_postmeta_latest", "stream_unknown_codes",
-           "stream_term_links", "stream_facet_counts", "stream_word_frequency", "match_key"]
+           "stream_term_links", "stream_facet_counts", "stream_word_frequency"]

@@ -81,7 +81,7 @@ def run_item_stream(spark: SparkSession, location: str, state_dir: str, names: S
             rows = _rows_of(batch, name)
             item = ITEM_OF.get(name)
             if item is not None:
-                rows = rows.withColumn("_bucket", item_bucket_of(item()))
+                rows = rows.withColumn("_bucket", item_bucket(item()))
                 touched_parts.append(rows.select(item().alias("nid")))
             else:
                 rows = rows.withColumn("_bucket", F.lit(0))
@@ -94,7 +94,7 @@ def run_item_stream(spark: SparkSession, location: str, state_dir: str, names: S
             for part in touched_parts[1:]:
                 touched = touched.unionByName(part)
             touched = touched.where(F.col("nid").isNotNull()).distinct().persist()
-            buckets = [r[0] for r in touched.select(item_bucket_of(F.col("nid"))).distinct().collect()]
+            buckets = [r[0] for r in touched.select(item_bucket(F.col("nid"))).distinct().collect()]
             view = _PendingSources(state, tables, buckets)
             for log_name, rows in derive(view, touched).items():
                 marked = _with_deletions(rows, touched, logs[log_name], epoch)
@@ -111,10 +111,6 @@ def run_item_stream(spark: SparkSession, location: str, state_dir: str, names: S
     return state
 
 
-def item_bucket_of(col: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(64))
-
-
 def _with_deletions(rows: DataFrame, touched: DataFrame, schema: str, epoch: int) -> DataFrame:
     cols = [f.name for f in struct(schema).fields]
     live = rows.select(*cols, "_key").withColumn("_live", F.lit(True))
@@ -140,4 +136,4 @@ class _PendingSources(AccumulatedSources):
                                  buckets=keep)
 
 
-__all__ = ["run_item_stream", "source_stream", "item_bucket", "AccumulatedSources"]
+__all__ = ["run_item_stream", "source_stream"]

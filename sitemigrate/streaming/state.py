@@ -22,9 +22,9 @@ from ..sources.tables import Sources
 BUCKETS = 64
 
 
-def item_bucket(col: str) -> F.Column:
+def item_bucket(col: F.Column) -> F.Column:
     """Hash bucket of an item id; accumulated tables are partitioned by it."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS))
+    return F.pmod(F.xxhash64(col), F.lit(BUCKETS))
 
 
 class StreamState:
