@@ -21,8 +21,8 @@ from ..session import materialize
 from . import textarrays as ta
 
 # Text in a block, and keys that a part adds up at once (about 100 bytes of memory each).
-BLOCK_BYTES = 6 << 20
-PART_KEYS = 2 << 20
+BLOCK_BYTES = 4 << 20
+PART_KEYS = 1 << 20
 NULL_ID = -(1 << 63)
 
 BLOCKS = "block long, apart boolean, bytes long, doc_ids binary, flags binary, texts binary"
@@ -128,9 +128,10 @@ def part_count(keys: int) -> int:
     return max(1, -(-keys // PART_KEYS))
 
 
-def send_keys(block: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Rows of KEYS for a block's distinct, ascending 64-bit keys."""
-    width = (1 << 64) // parts + 1
+def send_keys(block: int, keys: np.ndarray, counts: np.ndarray, parts: int, bits: int = 64
+              ) -> pa.RecordBatch:
+    """Rows of KEYS for a block's distinct, ascending keys of so many bits."""
+    width = (1 << bits) // parts + 1
     edges = np.array([width * i for i in range(1, parts)], dtype=np.uint64)
     cuts = np.concatenate(([0], np.searchsorted(keys, edges), [len(keys)]))
     full = np.flatnonzero(np.diff(cuts))
@@ -152,6 +153,17 @@ def unsqueeze(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<u8")[:, 0], dtype=np.uint64)
 
 
+def places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, and the place of each key among them."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    found = np.empty(len(keys), dtype=np.int32)
+    found[order] = np.cumsum(new, dtype=np.int32) - 1
+    return ordered[new], found
+
+
 def add_up(keys: DataFrame, add: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
            ) -> DataFrame:
     """Totals for every block's keys.
@@ -163,16 +175,10 @@ def add_up(keys: DataFrame, add: Callable[[np.ndarray, np.ndarray, np.ndarray],
     def answer(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
         blocks = table.column("block").to_numpy()
-        sent = [unsqueeze(k.as_py()) for k in table.column("keys")]
-        sizes = [len(k) for k in sent]
+        sizes = [len(c.as_buffer()) // 4 for c in table.column("counts")]
         counts = np.concatenate([np.frombuffer(c.as_py(), "<u4") for c in table.column("counts")])
-        every = np.concatenate(sent)
-        order = np.argsort(every, kind="stable")
-        ordered = every[order]
-        new = np.ones(len(every), dtype=np.int64)
-        new[1:] = ordered[1:] != ordered[:-1]
-        group = np.empty(len(every), dtype=np.int64)
-        group[order] = np.cumsum(new) - 1
+        every = np.concatenate([unsqueeze(k.as_py()) for k in table.column("keys")])
+        group = places(every)[1]
         odd = (every & np.uint64(1)).astype(bool)
         sums = np.bincount(group[odd], weights=counts[odd]) if odd.any() else np.zeros(1)
         rest = [0] * (len(blocks) - 1)

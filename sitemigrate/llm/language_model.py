@@ -30,6 +30,9 @@ _START = np.uint64(0x5851F42D4C957F2D)
 _END = np.uint64(0x14057B7EF767814F)
 
 
+# Bits of an n-gram's hash that are compared. Two of a billion n-grams share one with a chance
+# of a hundred-millionth each.
+KEY_BITS = 56
 # Marks the numbers of blocks that hold held-out documents.
 _APART = 1 << 62
 SCORES = ("doc_id long, learns boolean, n_tokens long, n_known long, train_tokens long, "
@@ -49,35 +52,27 @@ def token_hashes(pieces: Iterable[list[bytes]]) -> tuple[np.ndarray, np.ndarray]
 
 
 def grams(tokens: np.ndarray, bounds: np.ndarray, order: int) -> list[np.ndarray]:
-    """Keys of the n-grams up to each token, shortest first, then those of their contexts.
-
-    Contexts are counted where a token follows. Before a text stand start marks.
-    """
+    """Keys of the n-grams that end at each token, shortest first. Start marks precede a text."""
     place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
-    keys, contexts, context = [tokens], [], None
+    keys, context = [tokens], None
     for back in range(1, order):
         before = np.full(len(tokens), _START, dtype=np.uint64)
         inside = np.flatnonzero(place >= back)
         before[inside] = tokens[inside - back]
-        context = ta.join_hashes(before if context is None else ta.join_hashes(before, context),
-                                 np.full(len(tokens), _START + np.uint64(back)))
-        contexts.append(context)
-        keys.append(ta.join_hashes(context, tokens))
+        context = before if context is None else ta.join_hashes(before, context)
+        keys.append(ta.join_hashes(context, tokens + np.uint64(back)))
     # Only the keys of single words are odd, which lets their distinct number be counted.
-    one = np.uint64(1)
-    return [keys[0] | one, *(k & ~one for k in (*keys[1:], *contexts))]
+    one, shift = np.uint64(1), np.uint64(64 - KEY_BITS)
+    return [(keys[0] >> shift) | one, *((k >> shift) & ~one for k in keys[1:])]
 
 
-def number_keys(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of all columns, ascending, and each entry's place among them."""
-    every = np.concatenate(columns)
-    sort = np.argsort(every)
-    ordered = every[sort]
-    new = np.ones(len(every), dtype=bool)
-    new[1:] = ordered[1:] != ordered[:-1]
-    place = np.empty(len(every), dtype=np.int32)
-    place[sort] = np.cumsum(new, dtype=np.int32) - 1
-    return ordered[new], place.reshape(len(columns), -1)
+def number_keys(columns: list[np.ndarray], n_texts: int
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, the place of each n-gram among them, and that of each text's start."""
+    starts = np.full(n_texts, (_START >> np.uint64(64 - KEY_BITS)) & ~np.uint64(1))
+    keys, place = ex.places(np.concatenate([*columns, starts]))
+    n = len(place) - n_texts
+    return keys, place[:n].reshape(len(columns), -1), place[n:]
 
 
 def _bucket(context_counts: np.ndarray) -> np.ndarray:
@@ -149,18 +144,20 @@ def score_texts(docs: DataFrame, learns: Column, order: int = ORDER) -> DataFram
     blocks = ex.write_blocks(docs, learns, held)
     blocks = blocks.withColumn("block", F.col("block").bitwiseOR(
         F.when(F.col("apart"), F.lit(_APART)).otherwise(F.lit(0).cast("long"))))
-    # A token makes about 1.5 distinct keys in its block and takes about 6 bytes of text.
-    parts = ex.part_count(ex.text_bytes(blocks) // 4)
+    # A token makes about one distinct key in its block and takes about 6 bytes of text.
+    parts = ex.part_count(ex.text_bytes(blocks) // 6)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.record_batches(batches):
             for row in range(batch.num_rows):
                 block = ex.Block.of(batch, row)
                 tokens, bounds = token_hashes(block.pieces())
-                keys, place = number_keys(grams(tokens, bounds, order))
+                keys, place, starts = number_keys(grams(tokens, bounds, order), len(block.texts))
                 learned = np.repeat(block.flags, np.diff(bounds))
-                counts = sum(np.bincount(p, weights=learned, minlength=len(keys)) for p in place)
-                yield ex.send_keys(block.number, keys, counts, parts)
+                counts = np.bincount(starts, weights=block.flags, minlength=len(keys))
+                for own in place:
+                    counts += np.bincount(own, weights=learned, minlength=len(keys))
+                yield ex.send_keys(block.number, keys, counts, parts, KEY_BITS)
 
     totals = materialize(ex.add_up(blocks.mapInArrow(send, ex.KEYS), _held_apart), "gram-totals")
 
@@ -185,11 +182,18 @@ def _with_totals(blocks: DataFrame, totals: DataFrame,
 
 def _looked_up(table: pa.Table, totals: pa.Table, order: int
                ) -> tuple[ex.Block, np.ndarray, np.ndarray]:
-    """A block, its text bounds, and the totals of each token's n-grams and contexts."""
+    """A block, its text bounds, and the totals of each token's n-grams and their contexts.
+
+    Each word is followed by a token, so a context is as frequent as the n-gram before.
+    """
     block = ex.Block.of(table)
     tokens, bounds = token_hashes(block.pieces())
-    _, place = number_keys(grams(tokens, bounds, order))
-    return block, bounds, ex.answers(totals)[place].astype(np.int64)
+    _, place, starts = number_keys(grams(tokens, bounds, order), len(block.texts))
+    found = ex.answers(totals).astype(np.int64)
+    counts = found[place]
+    contexts = np.roll(counts[:-1], 1, axis=1)
+    contexts[:, bounds[:-1]] = found[starts]
+    return block, bounds, np.concatenate((counts, contexts))
 
 
 def _held_out_cells(order: int, n_train: int, n_words: int

@@ -78,6 +78,15 @@ def find_runs(texts: list[bytes], window: int) -> Runs:
                 offsets)
 
 
+def _digits(block: ex.Block, window: int) -> list[np.ndarray]:
+    """Leads and strings of all runs of a block, piece by piece."""
+    digits = []
+    for texts in block.pieces():
+        found = find_runs(texts, window)
+        digits += [found.leads, ~found.strings]
+    return digits
+
+
 def _windows(runs: Runs, chosen: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """First bytes and hashes of all windows of the chosen runs."""
     starts, sizes = runs.starts[chosen], (runs.ends - runs.starts)[chosen]
@@ -95,14 +104,8 @@ def _count_first(group: np.ndarray, counts: np.ndarray, blocks: np.ndarray) -> n
 
 def _distinct(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys, the place of each entry among them, and their counts."""
-    every = np.concatenate(columns) if columns else np.zeros(0, dtype=np.uint64)
-    order = np.argsort(every)
-    ordered = every[order]
-    new = np.ones(len(every), dtype=bool)
-    new[1:] = ordered[1:] != ordered[:-1]
-    place = np.empty(len(every), dtype=np.int64)
-    place[order] = np.cumsum(new) - 1
-    return ordered[new], place, np.bincount(place, minlength=int(new.sum()))
+    keys, place = ex.places(np.concatenate(columns) if columns else np.zeros(0, dtype=np.uint64))
+    return keys, place, np.bincount(place, minlength=len(keys))
 
 
 def mark_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -121,22 +124,21 @@ def mark_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for batch in ta.record_batches(batches):
             for row in range(batch.num_rows):
                 block = ex.Block.of(batch, row)
-                found = [find_runs(p, window) for p in block.pieces()]
-                keys, _, counts = _distinct([k for r in found for k in (r.leads, ~r.strings)])
+                keys, _, counts = _distinct(_digits(block, window))
                 yield ex.send_keys(block.number, keys, counts, parts)
 
     runs = materialize(ex.add_up(blocks.mapInArrow(send_runs, ex.KEYS), _count_first), "runs")
 
     def second_pass(table: pa.Table, totals: pa.Table) -> pa.Table:
         """Covered windows so far and open runs, with the windows that must be compared."""
-        block, answers = ex.Block.of(table), ex.answers(totals)
-        found = [find_runs(p, window) for p in block.pieces()]
-        _, place, _ = _distinct([k for r in found for k in (r.leads, ~r.strings)])
+        block = ex.Block.of(table)
+        answers = ex.answers(totals)[_distinct(_digits(block, window))[1]]
         state, windows = [], []
         at = 0
-        for piece in found:
+        for texts in block.pieces():
+            piece = find_runs(texts, window)
             n = len(piece.starts)
-            lead, string = answers[place[at:at + n]], answers[place[at + n:at + 2 * n]]
+            lead, string = answers[at:at + n], answers[at + n:at + 2 * n]
             at += 2 * n
             repeated = string[:, 0] > 1
             mixed = string[:, 0] < lead[:, 0]
