@@ -204,7 +204,7 @@ def sum_counts(group: np.ndarray, counts: np.ndarray, blocks: np.ndarray) -> np.
 def answers(table: pa.Table) -> np.ndarray:
     """A block's totals, in the order of the keys it sent: a column for each kind."""
     if not table.num_rows:
-        return np.zeros((0, 1), dtype=np.uint32)
+        return np.zeros((0, 2), dtype=np.uint32)
     order = np.argsort(table.column("part").to_numpy())
     column = table.column("totals")
     kinds = 1 + column[0].as_py()[0]

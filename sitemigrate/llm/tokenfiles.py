@@ -104,7 +104,7 @@ def decode_ids(data: bytes, first: int = 0, last: int | None = None) -> np.ndarr
     starts, patch_starts = section("<u4", blocks + 1), section("<u4", blocks + 1)
     lowest, packed = section("<u4", blocks), section("<u8", int(starts[-1]))
     values, places = section("<u4", patches), section("u1", patches)
-    last = blocks if last is None else min(last, blocks)
+    first, last = min(first, blocks), blocks if last is None else min(last, blocks)
     widths = np.diff(starts)[first:last] // 4
     rest = np.zeros((len(widths), BLOCK), dtype=np.uint64)
     for width in np.unique(widths[widths > 0]).tolist():
