@@ -13,9 +13,14 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A plain decimal number. Casts alone also take suffixes and hexadecimals such as 5d and 0x5p0.
+NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def code_number(c: Column | str) -> Column:
-    """The value trimmed and read as a double; NULL when it is not a number."""
-    return F.trim(_c(c)).try_cast("double")
+    """The value trimmed and read as a double; NULL when it is not a decimal number."""
+    text = F.trim(_c(c))
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def code_of(c: Column | str, n_codes: int) -> Column:

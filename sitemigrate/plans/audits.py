@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..config import MigrationConfig
-from ..functions.codes import code_of, decode
+from ..functions.codes import code_number, code_of, decode
 from ..functions.text import count_occurrences, match_key, title_key
 from ..functions.times import calendar_date, epoch_to_datetime
 from ..operators.revisions import latest_rows
@@ -73,7 +73,7 @@ def meta_value_profile(spark: SparkSession, location: str) -> DataFrame:
     """Per meta key: rows, NULLs, distinct values, numeric-looking and date-looking values."""
     meta = plan(spark, location).postmeta
     v = F.col("meta_value")
-    numeric = F.trim(v).rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+    numeric = F.trim(v).rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z")
     return meta.groupBy("meta_key").agg(
         F.count("*").alias("rows"),
         F.count(F.when(v.isNull(), 1)).alias("null_values"),
@@ -132,7 +132,7 @@ def unknown_code_values(spark: SparkSession, location: str) -> DataFrame:
     p = plan(spark, location)
     n_codes = F.when(F.col("field") == "class", F.lit(len(p.cfg.class_labels))
                      ).otherwise(F.lit(len(p.cfg.major_labels)))
-    d = F.trim(F.col("value")).try_cast("double")
+    d = code_number("value")
     known = (d == F.floor(d)) & (d >= 1) & (d <= n_codes)
     rows = _latest_code_rows(p).where(F.col("value").isNotNull() & ~F.coalesce(known, F.lit(False)))
     return rows.groupBy("field", "value").agg(
@@ -160,8 +160,8 @@ def orphan_rows(spark: SparkSession, location: str) -> DataFrame:
         df = p.src.table(name)
         if name == "url_alias":
             n = F.regexp_extract("src", r"^node/([0-9]+)$", 1)
-            df = df.where(F.col("src").rlike(r"^node/[0-9]+$")).select(
-                n.cast("bigint").alias("nid"), "src")
+            df = df.where(F.col("src").rlike(r"\Anode/[0-9]+\z")).select(
+                n.try_cast("bigint").alias("nid"), "src")
             # A src like 'node/007' does not name item 7, so it names no item at all.
             df = df.withColumn("nid", F.when(F.concat(F.lit("node/"), F.col("nid").cast("string"))
                                              == F.col("src"), F.col("nid")))

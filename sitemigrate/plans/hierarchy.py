@@ -31,7 +31,7 @@ def category_rollup_counts(spark: SparkSession, location: str) -> DataFrame:
     p = plan(spark, location)
     members = chain_members(_category_parents(p))
     cat_links = (p.links.where(F.col("taxonomy") == p.cfg.category_taxonomy)
-                 .join(F.broadcast(p.taxonomy_rows.select("term_taxonomy_id", "term_id")),
+                 .join(p.taxonomy_rows.select("term_taxonomy_id", "term_id"),
                        "term_taxonomy_id")
                  .select("object_id", "term_id").distinct())
     direct = cat_links.groupBy("term_id").agg(F.count("*").alias("direct_posts"))
@@ -47,10 +47,7 @@ def category_rollup_counts(spark: SparkSession, location: str) -> DataFrame:
 def hierarchy_cycles(spark: SparkSession, location: str) -> DataFrame:
     """Source terms in parent cycles, with the cycle's smallest term id and size."""
     src = Sources(spark, location)
-    terms = src.term_data.select(F.col("tid").alias("t")).distinct()
     edges = (src.term_hierarchy.where(F.col("parent") != 0)
-             .join(terms.withColumnRenamed("t", "tid"), "tid", "left_semi")
-             .join(terms.withColumnRenamed("t", "parent"), "parent", "left_semi")
              .select(F.col("tid").alias("src"), F.col("parent").alias("dst")))
     reach = transitive_closure(edges)
     back = reach.select(F.col("dst").alias("src"), F.col("src").alias("dst"))

@@ -62,7 +62,7 @@ class LegacyMigration:
         src, cfg, spark = self.src, self.cfg, self.spark
         # Source terms and their category rows: one per (tid, parent), parents duplicated.
         used = (src.term_data.join(src.term_hierarchy, "tid")
-                .join(src.term_node.select("tid"), "tid"))
+                .join(src.term_node.select("tid").distinct(), "tid"))
         source_terms = used.select(
             F.col("tid").alias("term_id"), F.coalesce("name", F.lit("")).alias("name"),
             slugify_as_written("name", strip_parens=True).alias("slug")).distinct()
@@ -81,6 +81,7 @@ class LegacyMigration:
         degrees = assign_ids(seeds, "term_id", ["pos"], start_from=start).select(
             "term_id", "name", F.lower("name").alias("slug"))
         terms = materialize(source_terms.unionByName(degrees), "legacy-terms")
+        self.first_terms = terms
         tax = materialize(tax.unionByName(self._taxonomy_batch(
             terms.where(F.col("slug").isin(list(DEGREE_SLUGS))).select("term_id"), "degree", tax)),
             "legacy-tax")
@@ -256,7 +257,7 @@ def multi_value_meta(spark: SparkSession, location: str) -> DataFrame:
 def derive_terms(spark: SparkSession, location: str) -> DataFrame:
     """Terms the legacy run derives from staged class and major values, with their ids."""
     legacy = _legacy(spark, location)
-    return legacy.terms.join(legacy.source_terms.select("term_id"), "term_id", "left_anti")
+    return legacy.terms.join(legacy.first_terms.select("term_id"), "term_id", "left_anti")
 
 
 def classify_by_slug(spark: SparkSession, location: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from ..functions.codes import code_number
 from ..functions.times import calendar_date, epoch_to_datetime
 from ..sources.tables import Sources
 from .site import SitePlan, plan
@@ -28,13 +29,13 @@ def _meta_wide(p: SitePlan) -> DataFrame:
 def _named_links(p: SitePlan) -> DataFrame:
     """Links with the linked term's name and slug."""
     names = p.taxonomy_rows.select("term_taxonomy_id", "name", "slug")
-    return p.links.join(F.broadcast(names), "term_taxonomy_id")
+    return p.links.join(names, "term_taxonomy_id")
 
 
 def award_amount(col: str) -> F.Column:
     """An award text read as a number: digits with an optional '.' and digits, trimmed."""
     text = F.trim(F.col(col))
-    return F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?$"), text.try_cast("double"))
+    return F.when(text.rlike(r"\A[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
 
 
 def published_facet_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -88,7 +89,7 @@ def gpa_requirement_counts(spark: SparkSession, location: str) -> DataFrame:
     p = plan(spark, location)
     gpa = (p.postmeta.where(F.col("meta_key") == "field_gpa_value")
            .select(F.col("post_id").alias("id"),
-                   F.trim(F.col("meta_value")).try_cast("double").alias("g"))
+                   code_number("meta_value").alias("g"))
            .select("id", F.when((F.col("g") >= 0) & (F.col("g") <= 5), F.col("g")).alias("min_gpa")))
     rows = p.posts.select("id", "post_status").join(gpa, "id", "left")
     return rows.groupBy("min_gpa").agg(
@@ -258,15 +259,16 @@ def approx_distinct_words(spark: SparkSession, location: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, location: str, share: float = 0.0045) -> DataFrame:
     """Words holding at least ``share`` of all index rows, with their row counts.
 
-    Counts are combined map-side, so a word on a large share of rows costs one partial
-    count per task; the threshold sits between the must-return and must-not-return shares.
+    One pass over the index keeps a frequent-items sketch of fixed size, whose counts may be
+    slightly off; the threshold sits between the must-return and must-not-return shares.
     """
     idx = Sources(spark, location).search_index
-    counts = idx.groupBy("word").agg(F.count("*").alias("n"))
-    total = counts.agg(F.sum("n").alias("total_rows")).withColumn("_k", F.lit(1))
-    return (counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-            .where(F.col("n") >= F.col("total_rows") * share)
-            .select("word", F.col("n").cast("double").alias("est_rows")))
+    most = int(1 / share) + 1
+    sketched = idx.agg(F.count("*").alias("total_rows"),
+                       F.expr(f"approx_top_k(word, {most}, 100000)").alias("top"))
+    return (sketched.select("total_rows", F.inline("top"))
+            .where(F.col("count") >= F.col("total_rows") * share)
+            .select(F.col("item").alias("word"), F.col("count").cast("double").alias("est_rows")))
 
 
 def author_activity(spark: SparkSession, location: str) -> DataFrame:

@@ -153,7 +153,7 @@ def _row_hash(df: DataFrame, key: str) -> DataFrame:
 def _set_hash(meta: DataFrame) -> DataFrame:
     """An order-free fingerprint of each post's meta rows, without collecting them."""
     return (meta.groupBy("post_id")
-            .agg(F.sum(F.xxhash64("meta_key", "meta_value") % 1000000007).alias("_s"),
+            .agg(F.sum(F.xxhash64("meta_key", "meta_value").cast("decimal(20,0)")).alias("_s"),
                  F.count("*").alias("_c"))
             .select(F.col("post_id").alias("id"), "_s", "_c"))
 

@@ -42,7 +42,9 @@ class TargetStore:
         try:
             df = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
             return sorted(df.collect(), key=lambda r: (r.seq, r.ts))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
 
     def _append(self, run_id: str, event: str, target: str | None = None,

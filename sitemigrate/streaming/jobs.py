@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..config import MigrationConfig
+from ..functions.codes import code_number
 from ..plans import meta as meta_plan
 from ..plans import posts as posts_plan
 from ..plans import taxonomy
@@ -78,7 +79,7 @@ def stream_unknown_codes(spark: SparkSession, location: str, state_dir: str | No
         rows = _latest_code_rows(site)
         n = F.when(F.col("field") == "class", F.lit(len(cfg.class_labels))
                    ).otherwise(F.lit(len(cfg.major_labels)))
-        d = F.trim(F.col("value")).try_cast("double")
+        d = code_number("value")
         known = F.coalesce((d == F.floor(d)) & (d >= 1) & (d <= n), F.lit(False))
         unknown = rows.where(F.col("value").isNotNull() & ~known)
         return {"codes": unknown.withColumn("_key", F.col("nid"))}

@@ -81,7 +81,7 @@ def test_calendar_date(spark, value, date):
 @pytest.mark.parametrize("value, label", [
     ("1", "High School Senior"), ("01", "High School Senior"), (" 3", "College Sophomore"),
     ("5.0", "College Senior"), ("7", None), ("0", None), ("", None), ("senior", None),
-    (None, None), ("1abc", None), ("NaN", None),
+    (None, None), ("1abc", None), ("5d", None), ("0x5p0", None), ("NaN", None),
 ])
 def test_decode_class(spark, value, label):
     assert one(spark, lambda c: codes.decode(c, CLASS_LABELS), value) == label

@@ -66,12 +66,11 @@ def test_category_rollup_counts(spark, where):
 
 
 def test_hierarchy_cycles(spark, where):
-    p = plan(spark, where)
-    terms = {r.tid for r in p.src.term_data.collect()}
     edges = defaultdict(set)
-    for r in p.src.term_hierarchy.collect():
-        if r.parent != 0 and r.tid in terms and r.parent in terms:
+    for r in plan(spark, where).src.term_hierarchy.collect():
+        if r.parent != 0:
             edges[r.tid].add(r.parent)
+    terms = set(edges)
 
     def reach(t):
         out, todo = set(), list(edges[t])
