@@ -1,9 +1,10 @@
 """Toxicity classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
 Each n-gram's feature value is the log ratio of how often toxic and other labelled texts
-hold it. A logistic regression learns weights on these scaled features. Counts cover all
-labelled training texts. The regression fits a bounded sample of them, and only on the
+hold it. A logistic regression learns weights on these scaled features, and only on the
 n-grams whose ratio is well supported, so the model has a fixed size whatever the corpus.
+Training on a corpus takes a bounded sample of its labelled documents, so that only their
+texts are looked up.
 """
 
 from __future__ import annotations
@@ -190,10 +191,15 @@ def fold(column: Column, folds: int) -> Column:
                   F.lit(folds))
 
 
-def train_on_documents(docs: DataFrame, labels: DataFrame) -> Model:
-    """Learn from labelled documents outside the held-out fold (the first of five)."""
-    marks = labels.where(fold(F.col("doc_id"), 5) != 0).select("doc_id", "toxic")
-    return train(docs.select("doc_id", "text").join(marks, "doc_id"))
+def train_on_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> Model:
+    """Learn from at most ``sample`` labels outside the held-out fold (the first of five).
+
+    The labels are chosen by a hash of their id. Being few, they go to the documents, whose
+    texts therefore stay where they are.
+    """
+    marks = (labels.where((fold(F.col("doc_id"), 5) != 0) & F.col("toxic").isin(0, 1))
+             .select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    return train(docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id"), sample)
 
 
 def documents_toxicity(spark: SparkSession, location: str) -> DataFrame:
