@@ -222,7 +222,7 @@ def slug_collisions(spark: SparkSession, location: str) -> DataFrame:
 
 def post_name_collisions(spark: SparkSession, location: str) -> DataFrame:
     """Post names, '' included, shared by several posts."""
-    posts = plan(spark, location).posts
+    posts = plan(spark, location).named_heads
     return (posts.groupBy("post_name")
             .agg(F.count("*").alias("posts"), F.sort_array(F.collect_list("id")).alias("post_ids"))
             .where("posts >= 2"))
@@ -283,7 +283,7 @@ def redirect_map(spark: SparkSession, location: str) -> DataFrame:
     p = plan(spark, location)
     aliases = _post_aliases(p).select("dst", "id").distinct()
     first = aliases.groupBy("id").agg(F.min("dst").alias("_primary"))
-    names = p.posts.select("id", "post_name")
+    names = p.named_heads.select("id", "post_name")
     return (aliases.join(first, "id").join(names, "id")
             .select(F.col("dst").alias("old_path"), F.col("id").alias("post_id"),
                     F.col("post_name").alias("new_name"),

@@ -37,6 +37,28 @@ def primary_aliases(url_alias: DataFrame, cfg: MigrationConfig) -> DataFrame:
             .groupBy("src").agg(F.min("dst").alias("dst")))
 
 
+def post_heads(node: DataFrame, revisions: DataFrame, cfg: MigrationConfig,
+               url_alias: DataFrame | None = None) -> DataFrame:
+    """Id, title, date and status of every post, with its name if ``url_alias`` is given.
+
+    For reports that need no text: of the revisions, only the ids are read.
+    """
+    nodes = (content_nodes(node, cfg).select("nid", "vid", "title", "created", "status")
+             .join(revisions.select("vid"), "vid", "left_semi"))
+    columns = [F.col("nid").alias("id"), F.col("title").alias("post_title"),
+               epoch_to_datetime("created").alias("post_date"),
+               flag_label("status").alias("post_status")]
+    if url_alias is not None:
+        nodes = (nodes.withColumn("src", alias_key("nid", cfg))
+                 .join(primary_aliases(url_alias, cfg), "src", "left"))
+        columns.append(post_name("dst").alias("post_name"))
+    return nodes.select(*columns).distinct()
+
+
+def post_name(alias: str):
+    return F.coalesce(path_basename(strip_fixed_prefix(alias)), F.lit(""))
+
+
 def migrate_posts(node: DataFrame, revisions: DataFrame, url_alias: DataFrame,
                   cfg: MigrationConfig | None = None) -> DataFrame:
     """One post per migrated item: its shown revision's body and teaser, its public name.
@@ -44,6 +66,7 @@ def migrate_posts(node: DataFrame, revisions: DataFrame, url_alias: DataFrame,
     The node side is joined to its alias first (small rows), then to the revisions by
     revision id. Repeated revision rows are exact copies, so the finished post rows are
     de-duplicated with a hash aggregate: only shown revisions move, and no body is sorted.
+    The revision id stays until then, so the rows are already where the aggregate needs them.
     """
     cfg = cfg or MigrationConfig()
     nodes = (content_nodes(node, cfg)
@@ -52,17 +75,18 @@ def migrate_posts(node: DataFrame, revisions: DataFrame, url_alias: DataFrame,
     named = nodes.join(primary_aliases(url_alias, cfg), "src", "left")
     rows = named.join(revisions.select("vid", "body", "teaser"), "vid")
     return rows.select(
+        "vid",
         F.col("nid").alias("id"),
         F.col("uid").alias("post_author"),
         epoch_to_datetime("created").alias("post_date"),
         strip_fragments("body", cfg.fragments).alias("post_content"),
         F.col("title").alias("post_title"),
         F.col("teaser").alias("post_excerpt"),
-        F.coalesce(path_basename(strip_fixed_prefix("dst")), F.lit("")).alias("post_name"),
+        post_name("dst").alias("post_name"),
         epoch_to_datetime("changed").alias("post_modified"),
         F.lit(cfg.post_type).alias("post_type"),
         flag_label("status").alias("post_status"),
-    ).distinct()
+    ).distinct().drop("vid")
 
 
 def migrate_posts_as_written(node: DataFrame, revisions: DataFrame, url_alias: DataFrame,

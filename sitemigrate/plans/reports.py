@@ -13,7 +13,7 @@ from .site import SitePlan, plan
 
 
 def _published(p: SitePlan) -> DataFrame:
-    return p.posts.where(F.col("post_status") == "publish").select("id")
+    return p.heads.where(F.col("post_status") == "publish").select("id")
 
 
 def _meta_wide(p: SitePlan) -> DataFrame:
@@ -91,7 +91,7 @@ def gpa_requirement_counts(spark: SparkSession, location: str) -> DataFrame:
            .select(F.col("post_id").alias("id"),
                    code_number("meta_value").alias("g"))
            .select("id", F.when((F.col("g") >= 0) & (F.col("g") <= 5), F.col("g")).alias("min_gpa")))
-    rows = p.posts.select("id", "post_status").join(gpa, "id", "left")
+    rows = p.heads.select("id", "post_status").join(gpa, "id", "left")
     return rows.groupBy("min_gpa").agg(
         F.count(F.when(F.col("post_status") == "publish", 1)).alias("posts"))
 
@@ -102,7 +102,7 @@ def deadline_calendar(spark: SparkSession, location: str) -> DataFrame:
     deadlines = (p.postmeta.where(F.col("meta_key") == "field_deadline_value")
                  .select(F.col("post_id").alias("id"), calendar_date("meta_value").alias("d"))
                  .where(F.col("d").isNotNull()))
-    rows = deadlines.join(p.posts.select("id", "post_status"), "id")
+    rows = deadlines.join(p.heads.select("id", "post_status"), "id")
     return (rows.groupBy(F.date_format("d", "yyyy-MM").alias("month"))
             .agg(F.countDistinct("id").alias("posts"),
                  F.countDistinct(F.when(F.col("post_status") == "publish", F.col("id"))).alias("published")))
@@ -115,7 +115,7 @@ def expire_posts(spark: SparkSession, location: str,
     expiry = (p.postmeta.where(F.col("meta_key") == "field_expire_value")
               .select(F.col("post_id"), calendar_date("meta_value").alias("expire_date"))
               .where(F.col("expire_date") <= F.lit(as_of)))
-    return expiry.join(p.posts.select(F.col("id").alias("post_id"), "post_status"), "post_id")
+    return expiry.join(p.heads.select(F.col("id").alias("post_id"), "post_status"), "post_id")
 
 
 def open_scholarships(spark: SparkSession, location: str,
@@ -124,7 +124,7 @@ def open_scholarships(spark: SparkSession, location: str,
     p = plan(spark, location)
     day = F.lit(as_of)
     wide = _meta_wide(p)
-    rows = (p.posts.where(F.col("post_status") == "publish").select("id", "post_title")
+    rows = (p.heads.where(F.col("post_status") == "publish").select("id", "post_title")
             .join(wide, "id", "left")
             .select("id", "post_title", calendar_date("deadline").alias("deadline"),
                     calendar_date("expire").alias("expiry"), "value"))
@@ -151,7 +151,7 @@ def posts_per_major_year(spark: SparkSession, location: str) -> DataFrame:
     p = plan(spark, location)
     majors = (_named_links(p).where(F.col("taxonomy") == "major")
               .select(F.col("object_id").alias("id"), F.col("name").alias("major")))
-    rows = majors.join(p.posts.select("id", "post_date", "post_status"), "id")
+    rows = majors.join(p.heads.select("id", "post_date", "post_status"), "id")
     return (rows.groupBy("major", F.year("post_date").alias("year"))
             .agg(F.countDistinct("id").alias("posts"),
                  F.countDistinct(F.when(F.col("post_status") == "publish", F.col("id"))).alias("published")))
@@ -169,7 +169,7 @@ def post_documents(spark: SparkSession, location: str) -> DataFrame:
         group("category").alias("categories"), group("degree").alias("degrees"),
         group("class").alias("classes"), group("major").alias("majors"))
     empty = F.array().cast("array<string>")
-    docs = (p.posts.where(F.col("post_status") == "publish")
+    docs = (p.named_heads.where(F.col("post_status") == "publish")
             .select("id", F.col("post_title").alias("title"), F.col("post_name").alias("name"))
             .join(_meta_wide(p), "id", "left").join(terms, "id", "left"))
     return docs.select(F.col("id").alias("post_id"), "title", "name", "need", "uf", "gpa",
@@ -220,7 +220,7 @@ def keyword_search(spark: SparkSession, location: str, query: str = "nursing awa
             .groupBy("sid", "w").agg(F.max("score").alias("best")))
     matched = (hits.groupBy("sid").agg(F.count("*").alias("n"), F.sum("best").alias("score"))
                .where(F.col("n") == len(words)))
-    ranked = (matched.join(p.posts.where(F.col("post_status") == "publish")
+    ranked = (matched.join(p.heads.where(F.col("post_status") == "publish")
                            .select(F.col("id").alias("sid"), "post_title"), "sid")
               .orderBy(F.desc("score"), F.asc("sid")).limit(k))
     w = Window.orderBy(F.desc("score"), F.asc("sid"))

@@ -7,6 +7,8 @@ written, and only then publishes all seven targets in one event.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..config import MigrationConfig
@@ -28,8 +30,14 @@ class StopRequested(RuntimeError):
     """Raised by ``stop_after`` to halt a run part-way, as a crash would."""
 
 
-def default_target(spark: SparkSession) -> str:
-    return f"{shared_dir(spark)}/site"
+def default_target(spark: SparkSession, location: str) -> str:
+    """The folder under the shared one that holds the migration of ``location``."""
+    name = uuid.uuid5(uuid.NAMESPACE_URL, location.rstrip("/")).hex
+    return f"{shared_dir(spark)}/site-{name}"
+
+
+def _site_fingerprint(spark: SparkSession, location: str, cfg: MigrationConfig) -> str:
+    return source_fingerprint(spark, location, SOURCE_SCHEMAS, f"site {cfg}")
 
 
 def check_sources(sources: Sources) -> None:
@@ -98,10 +106,23 @@ def build_targets(store: TargetStore, run_id: str, sources: Sources, cfg: Migrat
     return written
 
 
-def _finish(store: TargetStore, run_id: str, written: dict[str, Written]) -> DataFrame:
-    problems = _violations(store.spark, written)
+def _require_valid(spark: SparkSession, written: dict[str, Written]) -> None:
+    problems = _violations(spark, written)
     if problems:
         raise TargetCheckFailed("; ".join(problems))
+
+
+def _write_links(store: TargetStore, run_id: str, written: dict[str, Written],
+                 links: DataFrame, taxonomy_rows: DataFrame) -> None:
+    """Write the links, then the taxonomy rows with the number of links written for each."""
+    written["term_relationships"] = store.write_target(run_id, "term_relationships", links)
+    links = store.spark.read.parquet(written["term_relationships"].path)
+    written["term_taxonomy"] = store.write_target(
+        run_id, "term_taxonomy", taxonomy.with_counts(taxonomy_rows, links))
+
+
+def _finish(store: TargetStore, run_id: str, written: dict[str, Written]) -> DataFrame:
+    _require_valid(store.spark, written)
     store.publish(run_id, written)
     return store.counts_frame(written, TARGET_ORDER)
 
@@ -116,8 +137,8 @@ def migrate_site(spark: SparkSession, location: str, target: str | None = None,
     cfg = cfg or MigrationConfig()
     sources = Sources(spark, location)
     check_sources(sources)
-    store = TargetStore(spark, target or default_target(spark))
-    run_id = store.start_run(source_fingerprint(spark, location, SOURCE_SCHEMAS))
+    store = TargetStore(spark, target or default_target(spark, location))
+    run_id = store.start_run(_site_fingerprint(spark, location, cfg))
     written = build_targets(store, run_id, sources, cfg, stop_after=stop_after)
     return _finish(store, run_id, written)
 
@@ -130,8 +151,8 @@ def resume_site_migration(spark: SparkSession, location: str, target: str | None
     published counts.
     """
     cfg = cfg or MigrationConfig()
-    store = TargetStore(spark, target or default_target(spark))
-    fingerprint = source_fingerprint(spark, location, SOURCE_SCHEMAS)
+    store = TargetStore(spark, target or default_target(spark, location))
+    fingerprint = _site_fingerprint(spark, location, cfg)
     pending = store.open_run(fingerprint)
     if pending is None and store.fingerprint_of_published() == fingerprint:
         return store.counts_frame(store.published(), TARGET_ORDER)
@@ -163,14 +184,16 @@ def incremental_posts_merge(spark: SparkSession, location: str, target: str | No
     """Upsert changed posts and their meta into the published targets; drop items that left.
 
     A post is replaced, with its meta, when its row or its meta rows differ from the
-    published ones; posts whose item is gone or no longer qualifies are removed. Other
-    published targets keep their folders. Without source changes nothing is written.
+    published ones; posts whose item is gone or no longer qualifies are removed, with their
+    links. New posts get their links from the next taxonomy merge. Without source changes
+    nothing is written.
     """
     cfg = cfg or MigrationConfig()
-    store = TargetStore(spark, target or default_target(spark))
+    store = TargetStore(spark, target or default_target(spark, location))
     sources = Sources(spark, location)
-    site = SitePlan(sources, cfg)
-    fresh_posts, fresh_meta = site.posts, site.postmeta
+    fresh_posts = materialize(SitePlan(sources, cfg).posts, "merge-posts")
+    fresh_meta = materialize(SitePlan(sources, cfg, ids=fresh_posts.select("id")).postmeta,
+                             "merge-meta")
     previous = store.published()
     if "posts" in previous:
         old_posts, old_meta = store.read("posts"), store.read("postmeta")
@@ -188,8 +211,9 @@ def incremental_posts_merge(spark: SparkSession, location: str, target: str | No
                     .where(~F.col("_s").eqNullSafe(F.col("_os"))
                            | ~F.col("_c").eqNullSafe(F.col("_oc")))
                     .join(new_h.select("id"), "id", "left_semi").select("id"))
-    changed = post_changes.unionByName(meta_changes).distinct()
-    removed = old_h.select("id").join(new_h.select("id"), "id", "left_anti")
+    changed = materialize(post_changes.unionByName(meta_changes).distinct(), "merge-changed")
+    removed = materialize(old_h.select("id").join(new_h.select("id"), "id", "left_anti"),
+                          "merge-removed")
     n_changed, n_removed = changed.count(), removed.count()
     if "posts" in previous and n_changed == 0 and n_removed == 0:
         return old_posts
@@ -201,10 +225,18 @@ def incremental_posts_merge(spark: SparkSession, location: str, target: str | No
                                          "post_id", "left_semi")))
     run_id = store.start_run(source_fingerprint(spark, location, ("node", "node_revisions",
                                                                   "url_alias",
-                                                                  "content_type_scholarship")))
+                                                                  "content_type_scholarship"),
+                                                f"posts merge {cfg}"))
     written = dict(previous)
     written["posts"] = store.write_target(run_id, "posts", posts)
     written["postmeta"] = store.write_target(run_id, "postmeta", meta)
+    if "terms" in previous:
+        if n_removed:
+            links = store.read("term_relationships").join(
+                removed.withColumnRenamed("id", "object_id"), "object_id", "left_anti")
+            _write_links(store, run_id, written, links.select(*taxonomy.LINK_COLUMNS),
+                         store.read("term_taxonomy").drop("count"))
+        _require_valid(spark, written)
     store.publish(run_id, written, detail={"merge": {"changed": n_changed,
                                                      "removed": n_removed}})
     return spark.read.parquet(written["posts"].path)
@@ -232,21 +264,31 @@ def incremental_taxonomy_merge(spark: SparkSession, location: str, target: str |
     Published terms keep their ids: source terms are matched by source id, the others by
     group and name. A new term gets the next free id; a source id already taken by another
     published term also gets the next free id. Taxonomy rows keep their ids likewise, and
-    links are rebuilt from the current sources onto the stable ids, with counts taken last.
+    links of published posts are rebuilt from the current sources onto the stable ids, with
+    counts taken last. The published id of every source term is stored with the targets, so
+    later merges find it again.
     Published terms no longer in use stay, with a count of 0. Returns the taxonomy rows.
     """
     cfg = cfg or MigrationConfig()
-    store = TargetStore(spark, target or default_target(spark))
+    store = TargetStore(spark, target or default_target(spark, location))
     previous = store.published()
-    site = SitePlan(Sources(spark, location), cfg)
-    fresh = site.taxonomy_rows
     if "terms" not in previous:
         return _first_taxonomy(spark, location, target, cfg)
+    site = SitePlan(Sources(spark, location), cfg, ids=store.read("posts").select("id"))
+    fresh = site.taxonomy_rows
     old_terms = store.read("terms")
     old_tax = store.read("term_taxonomy")
     is_cat = F.col("taxonomy") == cfg.category_taxonomy
     ident = F.when(is_cat, F.col("term_id").cast("string")).otherwise(F.col("name"))
-    old_keys = old_terms.select("taxonomy", ident.alias("_ident"), F.col("term_id").alias("_old_id"))
+    # Until a merge has to renumber one, every published source term has its source id.
+    source_ids = (store.read("source_terms") if "source_terms" in previous else
+                  old_terms.where(is_cat).select(F.col("term_id").alias("source_id"), "term_id"))
+    old_keys = (old_terms.where(~is_cat)
+                .select("taxonomy", F.col("name").alias("_ident"), F.col("term_id").alias("_old_id"))
+                .unionByName(source_ids.select(
+                    F.lit(cfg.category_taxonomy).alias("taxonomy"),
+                    F.col("source_id").cast("string").alias("_ident"),
+                    F.col("term_id").alias("_old_id"))))
     keyed = fresh.withColumn("_ident", ident).join(old_keys, ["taxonomy", "_ident"], "left")
     taken = old_terms.select(F.col("term_id").alias("_taken"))
     wanted = keyed.where(F.col("_old_id").isNull())
@@ -256,7 +298,8 @@ def incremental_taxonomy_merge(spark: SparkSession, location: str, target: str |
     needs_id = wanted.join(keeps_own.select("taxonomy", "_ident"), ["taxonomy", "_ident"], "left_anti")
     top = (old_terms.select("term_id").unionByName(keeps_own.select(F.col("_new_id").alias("term_id")))
            .agg((F.coalesce(F.max("term_id"), F.lit(0)) + 1).alias("start")))
-    numbered = assign_ids(needs_id, "_new_id", ["term_id"], start_from=top)
+    numbered = assign_ids(needs_id, "_new_id", ["term_id"], start_from=top,
+                          bucket=F.floor(F.col("term_id") / taxonomy.ID_BUCKET_WIDTH))
     new_terms = keeps_own.unionByName(numbered.select(*keeps_own.columns))
     stable = (keyed.where(F.col("_old_id").isNotNull()).withColumn("_new_id", F.col("_old_id"))
               .unionByName(new_terms.select(*keyed.columns, "_new_id")))
@@ -266,7 +309,8 @@ def incremental_taxonomy_merge(spark: SparkSession, location: str, target: str |
                             F.col("term_taxonomy_id").alias("_old_tt"))
     with_tt = id_map.join(old_tt, ["_new_id", "taxonomy"], "left")
     tt_top = old_tax.agg((F.coalesce(F.max("term_taxonomy_id"), F.lit(0)) + 1).alias("start"))
-    new_tt = assign_ids(with_tt.where(F.col("_old_tt").isNull()), "_tt", ["_new_id"], start_from=tt_top)
+    new_tt = assign_ids(with_tt.where(F.col("_old_tt").isNull()), "_tt", ["_new_id"], start_from=tt_top,
+                        bucket=F.floor(F.col("_new_id") / taxonomy.ID_BUCKET_WIDTH))
     resolved = (with_tt.where(F.col("_old_tt").isNotNull()).withColumn("_tt", F.col("_old_tt"))
                 .unionByName(new_tt.select(*with_tt.columns, "_tt")))
     resolved = materialize(resolved, "merge-taxonomy")
@@ -287,22 +331,23 @@ def incremental_taxonomy_merge(spark: SparkSession, location: str, target: str |
                           "taxonomy", "description", "parent")
     kept = (old_tax.drop("count")
             .join(current.select("term_taxonomy_id"), "term_taxonomy_id", "left_anti"))
-    merged_tax = taxonomy.with_counts(current.unionByName(kept), links)
-    run_id = store.start_run(source_fingerprint(spark, location, SOURCE_SCHEMAS))
+    mapped = rows.where(is_cat).select(F.col("term_id").alias("source_id"),
+                                       F.col("_new_id").alias("term_id"))
+    mapped = mapped.unionByName(source_ids.join(mapped.select("source_id"), "source_id", "left_anti"))
+    run_id = store.start_run(source_fingerprint(spark, location, SOURCE_SCHEMAS,
+                                                f"taxonomy merge {cfg}"))
     written = dict(previous)
     written["terms"] = store.write_target(run_id, "terms", merged_terms)
-    written["term_relationships"] = store.write_target(run_id, "term_relationships", links)
-    written["term_taxonomy"] = store.write_target(run_id, "term_taxonomy", merged_tax)
-    problems = [p for p in _violations(spark, written) if not p.startswith("orphan link post")]
-    if problems:
-        raise TargetCheckFailed("; ".join(problems))
+    written["source_terms"] = store.write_target(run_id, "source_terms", mapped)
+    _write_links(store, run_id, written, links, current.unionByName(kept))
+    _require_valid(spark, written)
     store.publish(run_id, written, detail={"merge": "taxonomy"})
     return spark.read.parquet(written["term_taxonomy"].path)
 
 
 def _first_taxonomy(spark, location, target, cfg) -> DataFrame:
     migrate_site(spark, location, target, cfg)
-    return TargetStore(spark, target or default_target(spark)).read("term_taxonomy")
+    return TargetStore(spark, target or default_target(spark, location)).read("term_taxonomy")
 
 
 def incremental_taxonomy_merge_job(spark: SparkSession, location: str) -> DataFrame:

@@ -38,6 +38,17 @@ class SitePlan:
         return posts.migrate_posts(self.src.node, self.src.node_revisions, self.src.url_alias,
                                    self.cfg)
 
+    @cached_property
+    def heads(self) -> DataFrame:
+        """Posts without name and text."""
+        return posts.post_heads(self.src.node, self.src.node_revisions, self.cfg)
+
+    @cached_property
+    def named_heads(self) -> DataFrame:
+        """Posts without text."""
+        return posts.post_heads(self.src.node, self.src.node_revisions, self.cfg,
+                                self.src.url_alias)
+
     @cached_property
     def postmeta(self) -> DataFrame:
         return meta.scalar_meta(self.src.content_type_scholarship, self.post_ids)

@@ -14,6 +14,7 @@ import json
 import time
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
@@ -122,12 +123,19 @@ class TargetStore:
         return self.spark.createDataFrame(rows, "target string, row_count bigint")
 
 
-def source_fingerprint(spark: SparkSession, location: str, names) -> str:
-    """Identity of a source snapshot: the files each table is read from."""
-    files = []
-    for name in names:
-        files += sorted(spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet").inputFiles())
-    return uuid.uuid5(uuid.NAMESPACE_URL, "\n".join(files)).hex
+def source_fingerprint(spark: SparkSession, location: str, names, purpose: str) -> str:
+    """Identity of a source snapshot (path, size and time of its files) and its purpose.
+
+    ``purpose`` names the kind of run and its settings. Spark sums the files up, so their
+    names are never gathered in one place.
+    """
+    tables = [spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet").select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        .distinct() for name in names]
+    files = reduce(DataFrame.unionByName, tables)
+    count, total = files.agg(
+        F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(20,0)"))).first()
+    return uuid.uuid5(uuid.NAMESPACE_URL, f"{purpose}\n{location}\n{count}\n{total}").hex
 
 
 def empty_like(spark: SparkSession, ddl: str) -> DataFrame:

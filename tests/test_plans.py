@@ -35,3 +35,13 @@ def test_post_bodies_are_deduplicated_by_hashing(spark, location):
     # The only sort-based aggregate is the smallest alias per path (partial and final).
     assert "HashAggregate" in plan
     assert plan.count("SortAggregate") <= 2
+
+
+@pytest.mark.parametrize("name", [
+    "published_facet_counts", "degree_class_cube", "award_amount_by_major",
+    "gpa_requirement_counts", "deadline_calendar", "expire_posts", "open_scholarships",
+    "approx_award_quantiles", "posts_per_major_year", "post_documents", "keyword_search",
+    "redirect_map", "post_name_collisions"])
+def test_reports_read_no_bodies(spark, location, name):
+    plan = physical(JOBS[name](spark, location))
+    assert "body:string" not in plan and "teaser:string" not in plan

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -125,3 +127,51 @@ def test_taxonomy_merge_keeps_published_ids(spark):
     links = store.read("term_relationships")
     assert {r.term_taxonomy_id for r in links.collect()} <= {r.term_taxonomy_id for r in rows.values()}
     assert sum(r["count"] for r in rows.values()) == links.count()
+
+
+def test_new_source_term_with_a_taken_id_keeps_one_published_id(spark):
+    target = tempfile.mkdtemp(prefix="targets-")
+    run.migrate_site(spark, write_site(spark, GOLDEN), target)
+    store = TargetStore(spark, target)
+    taken = min(r.term_id for r in store.read("terms").collect() if r.taxonomy == "degree")
+    changed = dict(GOLDEN)
+    # A made-up source term whose id a degree term already has.
+    changed["term_data"] = GOLDEN["term_data"] + [(taken, 1, "Zoology Club", "d5", 0)]
+    changed["term_hierarchy"] = GOLDEN["term_hierarchy"] + [(taken, 20)]
+    changed["term_node"] = GOLDEN["term_node"] + [(2, taken)]
+    source = write_site(spark, changed)
+    seen = []
+    for _ in range(3):
+        run.incremental_taxonomy_merge(spark, source, target)
+        seen.append(sorted(tuple(r) for r in store.read("terms").collect()))
+    assert seen[0] == seen[1] == seen[2]
+    ids = [r[0] for r in seen[0] if "Zoology Club" in r or r[1] == "Zoology Club"]
+    assert len(ids) == 1 and ids[0] != taken
+
+
+def test_resume_starts_afresh_when_the_source_files_were_replaced(spark):
+    target, whole = (tempfile.mkdtemp(prefix="targets-") for _ in range(2))
+    source = write_site(spark, GOLDEN)
+    with pytest.raises(run.StopRequested):
+        run.migrate_site(spark, source, target, stop_after=1)
+    changed = dict(GOLDEN)
+    changed["node"] = [node(1, 11, "Another title", 0, 0, "scholarship", 1)] + GOLDEN["node"][1:]
+    fresh = write_site(spark, changed)
+    old, new = (sorted(glob.glob(f"{f}/node.parquet/part-*"))[0] for f in (source, fresh))
+    for prefix, suffix in (("", ""), (".", ".crc")):
+        shutil.copyfile(*(os.path.join(os.path.dirname(f), prefix + os.path.basename(f) + suffix)
+                          for f in (new, old)))
+    run.resume_site_migration(spark, source, target)
+    run.migrate_site(spark, fresh, whole)
+    assert published_rows(spark, target) == published_rows(spark, whole)
+
+
+def test_posts_merge_removes_links_of_deleted_posts(spark):
+    target = tempfile.mkdtemp(prefix="targets-")
+    run.migrate_site(spark, write_site(spark, GOLDEN), target)
+    changed = dict(GOLDEN)
+    changed["node"] = GOLDEN["node"][1:]
+    run.incremental_posts_merge(spark, write_site(spark, changed), target)
+    rows = published_rows(spark, target)
+    assert {r[0] for r in rows["posts"]} == {2} == {r[0] for r in rows["term_relationships"]}
+    assert sum(r[5] for r in rows["term_taxonomy"]) == len(rows["term_relationships"])
