@@ -118,7 +118,7 @@ def decode_ids(data: bytes, first: int = 0, last: int | None = None) -> np.ndarr
     return ids[:n - first * BLOCK]
 
 
-SEGMENT = ("part int, segment int, n_ids long, doc_ids binary, lengths binary, data binary")
+SEGMENT = "part int, before long, n_ids long, doc_ids binary, lengths binary, data binary"
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str,
@@ -129,7 +129,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str,
     lowest integer. Repeated rows are written each. ``folder`` must not exist.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, segment = TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         words = encoder(tokenizer_file)
         for batch in ta.record_batches(batches):
             names = batch.column("doc_id").to_numpy(zero_copy_only=False)
@@ -137,13 +137,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str,
                 ids, bounds = words.encode(texts)
                 all_ids = np.insert(ids, bounds[1:], end_id)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([part], pa.int32()), pa.array([segment], pa.int32()),
+                    pa.array([part], pa.int32()), pa.array([before], pa.int64()),
                     pa.array([len(all_ids)], pa.int64()),
                     pa.array([names[first:first + len(texts)].astype("<i8").tobytes()]),
                     pa.array([(np.diff(bounds) + 1).astype("<u4").tobytes()]),
                     pa.array([encode_ids(all_ids)])],
-                    names=["part", "segment", "n_ids", "doc_ids", "lengths", "data"])
-                segment += 1
+                    names=["part", "before", "n_ids", "doc_ids", "lengths", "data"])
+                before += len(all_ids)
 
     lowest = F.lit(-(1 << 63)).cast("long")
     (docs.select(F.coalesce(F.col("doc_id").cast("long"), lowest).alias("doc_id"),
@@ -153,16 +153,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str,
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Segments of a folder with ``start``, the number of ids in all segments before."""
+    """Segments of a folder with ``start``, the number of ids in all segments before.
+
+    A segment knows the ids before it in its part, so only one row a part is added up and sent
+    to all tasks. There are as many parts as tasks that wrote the files.
+    """
     segments = spark.read.schema(SEGMENT).parquet(folder)
-    sizes = segments.select("part", "segment", "n_ids")
-    parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("_ids")).withColumn(
-        "_before", F.sum("_ids").over(Window.orderBy("part")) - F.col("_ids"))
-    within = F.sum("n_ids").over(Window.partitionBy("part").orderBy("segment"))
-    starts = (sizes.withColumn("_upto", within).join(parts, "part")
-              .select("part", "segment",
-                      (F.col("_before") + F.col("_upto") - F.col("n_ids")).alias("start")))
-    return segments.join(starts, ["part", "segment"])
+    parts = segments.groupBy("part").agg(F.sum("n_ids").alias("_ids")).select(
+        "part", (F.sum("_ids").over(Window.orderBy("part")) - F.col("_ids")).alias("_first"))
+    return (segments.join(F.broadcast(parts), "part")
+            .withColumn("start", F.col("_first") + F.col("before")).drop("_first"))
 
 
 def token_checksums(segments: DataFrame) -> DataFrame:
