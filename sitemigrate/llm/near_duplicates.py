@@ -175,8 +175,11 @@ def _link_rest(open_: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
              .where("components > 1").select("key", "home"))
     members = materialize(open_.join(homes, "key").select("home", "set", "component").distinct(),
                           "near-members")
-    tiles = members.groupBy("home").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    placed = (members.join(tiles, "home")
+    # Few homes need more than one tile, so the join to them need not gather a home's members.
+    tiles = (members.groupBy("home").agg(F.count("*").alias("_n")).where(F.col("_n") > TILE)
+             .select("home", F.ceil(F.col("_n") / TILE).cast("int").alias("tiles")))
+    placed = (members.join(tiles, "home", "left")
+              .withColumn("tiles", F.coalesce("tiles", F.lit(1)))
               .withColumn("_own", F.pmod(F.xxhash64("set"), F.col("tiles")).cast("int"))
               .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
               .select("home", F.least("_own", "_other").alias("i"),
