@@ -77,8 +77,8 @@ class Block:
             yield part
 
 
-def write_blocks(docs: DataFrame, flag: Column | None = None, apart: Column | None = None
-                 ) -> DataFrame:
+def write_blocks(docs: DataFrame, flag: Column | None = None, apart: Column | None = None,
+                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Pack ``doc_id`` and ``text`` (null: empty) of every row into a written table of BLOCKS.
 
     Each document keeps its ``flag``. Documents marked ``apart`` get blocks of their own.
@@ -110,7 +110,7 @@ def write_blocks(docs: DataFrame, flag: Column | None = None, apart: Column | No
                     side = sides[i]
                     waiting[side].append((names[i], flags[i], text))
                     held[side] += len(text) + 64
-                    if held[side] >= BLOCK_BYTES:
+                    if held[side] >= block_bytes:
                         yield close(side)
         for side in (False, True):
             if waiting[side]:

@@ -26,6 +26,8 @@ from . import exchange as ex
 from . import textarrays as ta
 
 WINDOW = 200
+# Text in a block. Near copies may need a 64-bit hash for every byte of it.
+BLOCK_BYTES = 1 << 20
 
 
 class Runs(NamedTuple):
@@ -116,7 +118,7 @@ def mark_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Windows are judged on the texts as they are and never cross documents. Repeated rows are
     repeats of each other. Null texts are empty; texts shorter than a window stay whole.
     """
-    blocks = ex.write_blocks(docs)
+    blocks = ex.write_blocks(docs, block_bytes=BLOCK_BYTES)
     size = ex.text_bytes(blocks)
     parts = ex.part_count(size // 20)
 
