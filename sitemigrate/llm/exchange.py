@@ -173,6 +173,7 @@ def add_up(keys: DataFrame, add: Callable[[np.ndarray, np.ndarray, np.ndarray],
     one of its rows, how many distinct odd keys have a count and what these add up to.
     """
     def answer(table: pa.Table) -> pa.Table:
+        ta.release_memory()
         part = table.column("part")[0].as_py()
         blocks = table.column("block").to_numpy()
         sizes = [len(c.as_buffer()) // 4 for c in table.column("counts")]

@@ -133,6 +133,7 @@ def mark_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def second_pass(table: pa.Table, totals: pa.Table) -> pa.Table:
         """Covered windows so far and open runs, with the windows that must be compared."""
+        ta.release_memory()
         block = ex.Block.of(table)
         answers = ex.answers(totals)[_distinct(_digits(block, window))[1]]
         state, windows = [], []
@@ -173,6 +174,7 @@ def mark_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         send_windows, ex.KEYS), ex.sum_counts)
 
     def cut(table: pa.Table, totals: pa.Table) -> pa.Table:
+        ta.release_memory()
         block, answers = ex.Block.of(table), ex.answers(totals)[:, 0]
         state = np.frombuffer(table.column("state")[0].as_py(), np.uint8)
         keys = ex.unsqueeze(table.column("keys")[0].as_py())

@@ -7,6 +7,7 @@ where ASCII bytes never occur inside another character.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -146,5 +147,17 @@ def distinct_per_text(text_of: np.ndarray, values: np.ndarray, n_texts: int
 
 
 def record_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches that have rows."""
-    return (b for b in batches if b.num_rows)
+    """Batches that have rows. After the last, memory that the work has freed is given back."""
+    yield from (b for b in batches if b.num_rows)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, as Python workers live on between tasks.
+
+    The C library otherwise keeps freed arrays of up to 32 MB for itself.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
