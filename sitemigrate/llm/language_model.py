@@ -20,7 +20,7 @@ from . import textarrays as ta
 from .toxicity import fold
 
 # Words of context at most, plus one.
-ORDER = 2
+ORDER = 3
 # Of the training documents, one in this many gives the held-out counts.
 HELD_OUT = 12
 # Held-out estimates are gathered in cells this many to a factor of two, from 2**-40 to 1.
@@ -75,15 +75,22 @@ def number_keys(columns: list[np.ndarray], n_texts: int
     return keys, place[:n].reshape(len(columns), -1), place[n:]
 
 
+# A token's bucket joins those of its contexts, each below this number.
+_LEVELS = 65
+
+
 def _bucket(context_counts: np.ndarray) -> np.ndarray:
     """Bucket of a context by the magnitude of its count; 0: never seen."""
     return np.where(context_counts > 0, np.log2(np.maximum(context_counts, 1)) // 1 + 1, 0
                     ).astype(np.int64)
 
 
-def _estimates(counts: list[np.ndarray], n_tokens: float, n_words: float
+def _estimates(counts: list[np.ndarray], n_tokens: float, n_words: float, scale: float = 1.0
                ) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of each token's context, and its estimates from uniform to the longest context."""
+    """Bucket of each token's context, and its estimates from uniform to the longest context.
+
+    Buckets go by the counts of contexts times ``scale``.
+    """
     order = (len(counts) + 1) // 2
     own, context = counts[:order], counts[order:]
     parts = [np.full(len(own[0]), 1 / (n_words + 1)), own[0] / max(1.0, n_tokens)]
@@ -91,7 +98,7 @@ def _estimates(counts: list[np.ndarray], n_tokens: float, n_words: float
         parts.append(key / np.maximum(seen, 1))
     bucket = np.zeros(len(own[0]), dtype=np.int64)
     for seen in context:
-        bucket = bucket + 64 * bucket + _bucket(seen) if order > 2 else _bucket(seen)
+        bucket = _LEVELS * bucket + _bucket(seen * scale)
     return bucket, np.stack(parts)
 
 
@@ -116,6 +123,25 @@ def learn_weights(cells: np.ndarray, rounds: int = 60) -> dict[int, np.ndarray]:
     return weights
 
 
+def weights_of(buckets: np.ndarray, weights: dict[int, np.ndarray], order: int) -> np.ndarray:
+    """Mixture weights of each bucket (buckets x estimates).
+
+    A bucket without weights takes those of the nearest one whose contexts are no more frequent,
+    going by the longest context first. Contexts never seen have no say.
+    """
+    if not weights:
+        return np.repeat(np.eye(1, order + 1), len(buckets), axis=0)
+    known = np.array(sorted(weights), dtype=np.int64)
+    # Of each bucket, the levels of its contexts, longest context first.
+    scale = _LEVELS ** np.arange(order - 1)
+    own, others = (b[:, None] // scale % _LEVELS for b in (buckets, known))
+    fits = (others[None] <= own[:, None]).all(axis=2)
+    nearest = np.where(fits, others @ scale[::-1], -1).argmax(axis=1)
+    mixes = np.stack([weights[int(b)] for b in known])[nearest]
+    mixes[:, 2:] *= own[:, ::-1] > 0
+    return mixes / mixes.sum(axis=1, keepdims=True)
+
+
 def _cell(estimates: np.ndarray) -> np.ndarray:
     """Estimates on a grid of powers of two; zero has a cell of its own."""
     steps = np.round(-np.log2(np.maximum(estimates, 2.0 ** -_OCTAVES)) * _STEPS)
@@ -144,8 +170,9 @@ def score_texts(docs: DataFrame, learns: Column, order: int = ORDER) -> DataFram
     blocks = ex.write_blocks(docs, learns, held)
     blocks = blocks.withColumn("block", F.col("block").bitwiseOR(
         F.when(F.col("apart"), F.lit(_APART)).otherwise(F.lit(0).cast("long"))))
-    # A token makes about one distinct key in its block and takes about 6 bytes of text.
-    parts = ex.part_count(ex.text_bytes(blocks) // 6)
+    # A token takes about 6 bytes of text. It makes about one distinct key in its block for each
+    # word of context.
+    parts = ex.part_count(ex.text_bytes(blocks) * max(1, order - 1) // 6)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.record_batches(batches):
@@ -215,16 +242,14 @@ def _held_out_cells(order: int, n_train: int, n_words: int
 
 def _scores(order: int, n_train: int, n_words: int, weights: dict[int, np.ndarray]
             ) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Rows of SCORES for a block. A bucket without weights takes those of the one below."""
-    known = np.array(sorted(weights), dtype=np.int64)
-    uniform = np.eye(1, order + 1)
-    mixes = np.stack([weights[int(b)] for b in known]) if len(known) else uniform
-
+    """Rows of SCORES for a block."""
     def score(table: pa.Table, totals: pa.Table) -> pa.Table:
         block, bounds, counts = _looked_up(table, totals, order)
         counts = counts[..., 0]
-        bucket, estimates = _estimates(list(counts), n_train, n_words)
-        mix = mixes[np.maximum(np.searchsorted(known, bucket, side="right") - 1, 0)]
+        # Weights were learned on the counts that remain without the held-out texts.
+        bucket, estimates = _estimates(list(counts), n_train, n_words, 1 - 1 / HELD_OUT)
+        buckets, own = np.unique(bucket, return_inverse=True)
+        mix = weights_of(buckets, weights, order)[own]
         text_of = np.repeat(np.arange(len(block.texts)), np.diff(bounds))
 
         def per_text(values: np.ndarray) -> np.ndarray:

@@ -111,6 +111,35 @@ def test_language_model_base_and_gain(spark):
     assert held[1] > held[0]
 
 
+def test_language_model_uses_two_words_of_context(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(400):
+        # Every third word follows from the two before it, and not from one alone.
+        bits = [rng.randint(0, 1), rng.randint(0, 1)]
+        while len(bits) < 40:
+            bits.append(bits[-1] ^ bits[-2] if len(bits) % 3 == 2 else rng.randint(0, 1))
+        rows.append((i, " ".join(f"{'xyz'[k % 3]}{b}" for k, b in enumerate(bits))))
+    docs = frame(spark, rows)
+
+    def held_out(**order):
+        scored = language_model.score_texts(docs, toxicity.fold(docs["doc_id"], 7) != 2, **order)
+        return [(r.score, r.n_tokens) for r in scored.where("NOT learns").collect()]
+
+    def bits_a_token(scores):
+        return -sum(s for s, _ in scores) / sum(n for _, n in scores) / math.log10(2)
+
+    assert bits_a_token(held_out()) < bits_a_token(held_out(order=2)) - 0.25
+
+
+def test_unlearned_buckets_take_near_weights():
+    levels = language_model._LEVELS
+    weights = {0: np.array([1.0, 0, 0, 0]), levels: np.array([0.5, 0.3, 0.2, 0]),
+               levels + 1: np.array([0.1, 0.1, 0.1, 0.7])}
+    got = language_model.weights_of(np.array([levels + 1, 2 * levels, 2 * levels + 1]), weights, 3)
+    assert got == pytest.approx(np.stack([weights[levels + 1], weights[levels], weights[levels + 1]]))
+
+
 def test_passages_match_brute_force():
     rng = random.Random(1)
     for _ in range(200):
