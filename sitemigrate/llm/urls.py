@@ -50,22 +50,33 @@ def _shape(path: Column) -> Column:
     return F.regexp_replace(path, "[0-9]+", "#")
 
 
-def path_templates(paths: DataFrame, levels: int, least: int, common: float) -> DataFrame:
+def path_templates(paths: DataFrame, levels: int, spread: float, common: float) -> DataFrame:
     """``template`` for each row of ``paths`` (host, shape, pages, ruled, blocked).
 
-    Goes down the tree level by level. A segment stays as it is when at least ``least``
-    pages and the share ``common`` of its parent's pages have it. Others become ``*``.
-    Segments below ``levels`` become one ``**``.
+    Goes down the tree level by level. Where segments vary, a parent has many distinct ones for
+    its pages. A segment stays as it is when it recurs, on at least the share ``common`` of its
+    parent's pages and on ``spread`` pages for each distinct segment there. This may hold on
+    its own host or over all hosts that have it, so small hosts profit from others. Other
+    segments become ``*``. Segments below ``levels`` become one ``**``.
     """
+    def fixed(pages: str, kinds: str, parent: str) -> Column:
+        return ((F.col(pages) >= 2) & (F.col(pages) >= spread * F.col(kinds))
+                & (F.col(pages) >= common * F.col(parent)))
+
     state = paths.withColumn("_parts", F.split(F.regexp_replace("shape", "^/", ""), "/")
                              ).withColumn("template", F.lit(""))
     for level in range(levels):
         state = state.withColumn("_part", F.get("_parts", F.lit(level)))
         parts = state.where("_part IS NOT NULL").groupBy("host", "template", "_part").agg(
             F.sum("pages").alias("_n"))
-        parents = parts.groupBy("host", "template").agg(F.sum("_n").alias("_all"))
-        kept = (parts.join(parents, ["host", "template"])
-                .where((F.col("_n") >= least) & (F.col("_n") >= common * F.col("_all")))
+        parents = parts.groupBy("host", "template").agg(F.sum("_n").alias("_all"),
+                                                        F.count("*").alias("_kinds"))
+        parts = parts.join(parents, ["host", "template"])
+        anywhere = parts.groupBy("template", "_part").agg(
+            F.sum("_n").alias("_any_n"), F.sum("_all").alias("_any_all"),
+            F.avg("_kinds").alias("_any_kinds"))
+        kept = (parts.join(anywhere, ["template", "_part"])
+                .where(fixed("_n", "_kinds", "_all") | fixed("_any_n", "_any_kinds", "_any_all"))
                 .select("host", "template", "_part", F.lit(True).alias("_kept")))
         step = (F.when(F.col("_part").isNull(), "")
                 .when(F.col("_kept"), F.concat(F.lit("/"), "_part")).otherwise("/*"))
@@ -114,7 +125,7 @@ def judge_templates(templates: DataFrame, prior: float, z: float, reject: float)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
-               url_col: str = "url", levels: int = 5, least: int = 20, common: float = 0.01,
+               url_col: str = "url", levels: int = 5, spread: float = 0.2, common: float = 0.01,
                prior: float = 5.0, z: float = 2.0, reject: float = 0.5) -> DataFrame:
     """Host, path, fitting rule and verdict (``allow`` or ``block``) of every page.
 
@@ -123,13 +134,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
     is a half everywhere, and pages are blocked only if ``reject`` is 0.5 or less.
     """
     host, path = split_url(F.col(url_col))
-    split = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
+    split = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"),
+                         F.xxhash64(url_col).alias("_url"))
     name, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     ruled = split.withColumns({"rule": name, "_ruled": verdict, "shape": _shape(F.col("path"))})
-    paths = materialize(ruled.groupBy("host", "shape").agg(
+    # Repeated rows are one page, so they add no evidence.
+    once = ruled.select("host", "shape", "_url", "_ruled").distinct()
+    paths = materialize(once.groupBy("host", "shape").agg(
         F.count("*").alias("pages"), F.count("_ruled").alias("ruled"),
         F.count_if(F.col("_ruled") == "block").alias("blocked")), "url-shapes")
-    templates = path_templates(paths, levels, least, common)
+    templates = path_templates(paths, levels, spread, common)
     verdicts = templates.select("host", "shape", "template").join(
         judge_templates(templates, prior, z, reject), ["host", "template"])
     return (ruled.join(verdicts, ["host", "shape"], "left")

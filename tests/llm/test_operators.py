@@ -267,6 +267,28 @@ def test_urls(spark):
     assert got["h.net/ad/30"] == (None, "block")
 
 
+def test_url_templates_keep_fixed_segments_of_small_hosts(spark):
+    rows = [(f"http://h{h}.net/{lang}/{h}{i}",) for h in range(12)
+            for lang, n in (("en", 4), ("es", 2), ("de", 1)) for i in range(n)]
+    # Names that no two pages share, on a host of its own and beside a fixed segment.
+    rows += [(f"http://names.net/{a}{b}",) for a in "abcdefgh" for b in "qrstuvwx" if a + b != "es"]
+    rows += [(f"http://names.net/tag/{i}",) for i in range(20)]
+    rules = [urls.Rule(verdict, f"h{h}.net", path) for h in range(8)
+             for verdict, path in (("allow", "/en/"), ("block", "/es/"), ("block", "/de/"))]
+    pages = spark.createDataFrame(rows, "url string").selectExpr("url AS page_id", "url")
+    found = []
+    for table in (pages, pages.union(pages).union(pages)):
+        got = urls.judge_urls(table, rules).select("page_id", "template", "verdict").distinct()
+        found.append({r.page_id: (r.template, r.verdict) for r in got.collect()})
+    assert found[0] == found[1]
+    for url, (template, verdict) in found[0].items():
+        first = url.split("/")[3]
+        if "names" in url:
+            assert template == ("/tag/#" if first == "tag" else "/*")
+        else:
+            assert template == f"/{first}/#" and verdict == ("allow" if first == "en" else "block")
+
+
 @pytest.mark.parametrize("run", [
     repeats.mark_repeats, near_duplicates.group_near_duplicates, quality.filter_by_quality,
     lambda d: mixing.mix_sources(d, _source_list(), (5, 2, 1), 1.5),
