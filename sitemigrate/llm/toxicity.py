@@ -34,7 +34,8 @@ def ngram_slots(texts: list[bytes], keep: np.ndarray | None = None
     Letters A-Z count as a-z. ``keep`` marks the slots of interest; others are left out.
     """
     data, offsets = ta.joined([t.lower() for t in texts])
-    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    # The end of the data bounds the last character.
+    starts = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
     rolling = ta.RollingHash(data)
     places = []
     for length in LENGTHS:

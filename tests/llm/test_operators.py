@@ -242,6 +242,13 @@ def test_toxicity_learns_word_stems(spark):
     assert np.mean(right) > 0.95 and 0 <= scores[-1] < 0.5
 
 
+def test_toxicity_slots_do_not_depend_on_place():
+    for text in (b"abcd", b"some words", "d\u00e9j\u00e0 vu".encode()):
+        text_of, slots = toxicity.ngram_slots([text, b"more", text])
+        assert len(slots[text_of == 0]) and (slots[text_of == 0] == slots[text_of == 2]).all()
+        assert (toxicity.ngram_slots([text])[1] == slots[text_of == 0]).all()
+
+
 def test_quality_counts_and_outliers(spark):
     text = "a b c d e f a b c d e\n# x\n# x\n \n"
     found = quality.measure_texts([text.encode(), b"", "é é".encode()])
