@@ -50,9 +50,7 @@ def shingle_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]
         own = words.hashes[words.bounds[text]:words.bounds[text + 1]]
         hashes.append(ta.join_hashes(_ALONE + own[:1], *(own[i:i + 1] for i in range(1, len(own)))))
         owners.append(np.array([text]))
-    # Forty bits tell shingles apart within a pair of documents and take less room.
-    return ta.distinct_per_text(np.concatenate(owners),
-                                np.concatenate(hashes) >> np.uint64(24), len(texts))
+    return ta.distinct_per_text(np.concatenate(owners), np.concatenate(hashes), len(texts))
 
 
 def signature_keys(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

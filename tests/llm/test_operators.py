@@ -82,6 +82,12 @@ def test_near_duplicates_of_odd_rows(spark):
         1: 1, 2: 2, 3: 3, 4: 4, 5: 4, None: None, 6: 6, 7: 7, 8: 8, 9: 8}
 
 
+def test_shingles_with_like_hashes_count_apart():
+    # The hashes of the first and the last pair of words agree in their upper 40 bits.
+    _, bounds = near_duplicates.shingle_sets([b"427284 427285 1513860 1513861"], 2)
+    assert bounds.tolist() == [0, 3]
+
+
 def test_tile_links_match_pairs():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 30, 20)).astype(np.uint64) for _ in range(40)]
