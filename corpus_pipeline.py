@@ -23,11 +23,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame
 def keep_one_copy(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """One document of each group of near copies, that with the smallest id."""
     groups = near_duplicates.group_near_duplicates(docs)
-    kept = groups.where("doc_id IS NULL OR doc_id = component_id").select("doc_id").distinct()
-    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
-    # Rows that share an id are repeats of one document.
-    named = found.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    return named.unionByName(found.where("doc_id IS NULL"))
+    # Rows may share an id and hold different texts, each with a group of its own.
+    kept = (groups.where("doc_id = component_id")
+            .groupBy("doc_id", F.coalesce("group_id", "text_hash"))
+            .agg(F.min("text_hash").alias("_text_hash")).select("doc_id", "_text_hash").distinct())
+    named = (docs.where("doc_id IS NOT NULL").withColumn("_text_hash", F.xxhash64("text"))
+             .join(kept, ["doc_id", "_text_hash"], "left_semi")
+             .dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns))
+    return named.unionByName(docs.where("doc_id IS NULL"))
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

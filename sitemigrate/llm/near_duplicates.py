@@ -85,13 +85,14 @@ def _sketch(docs: DataFrame, size: int) -> DataFrame:
                 if len(values):
                     keys[np.diff(bounds) > 0] = signature_keys(values, bounds)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(texts)),
+                    [*(batch.column(c).slice(first, len(texts)) for c in ("doc_id", "text_hash")),
                      pa.array(np.diff(bounds)), pa.array(_set_names(values, bounds)),
                      pa.FixedSizeListArray.from_arrays(keys.reshape(-1), len(_SEEDS))
                      .cast(pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "set", "keys"])
+                    names=["doc_id", "text_hash", "n_shingles", "set", "keys"])
 
-    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, set long, keys array<long>")
+    return docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        sketch, "doc_id long, text_hash long, n_shingles long, set long, keys array<long>")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -197,7 +198,9 @@ def _link_rest(open_: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a similarity of at least ``percent`` of their shingles.
 
-    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in the group.
+    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in the group. As
+    rows that share an id may hold different texts, ``text_hash`` (xxhash64 of the text) and
+    ``group_id`` (null for a text without words) tell these and their groups apart.
     Repeated rows and texts share a group. A text without words, or null, is a group of its
     own, and so is a row without an id, whose ``component_id`` is null.
     """
@@ -232,9 +235,10 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
               .select("set", "doc_id", F.coalesce("_group", "component").alias("_group")))
     groups = materialize(groups, "near-groups")
     lowest = groups.groupBy("_group").agg(F.min("doc_id").alias("component_id"))
-    found = groups.join(lowest, "_group").select("set", "component_id")
-    return (rows.select("doc_id", "n_shingles", "set").join(found, "set", "left")
-            .select("doc_id", "n_shingles",
+    found = groups.join(lowest, "_group").select("set", "component_id",
+                                                 F.col("_group").alias("group_id"))
+    return (rows.select("doc_id", "text_hash", "n_shingles", "set").join(found, "set", "left")
+            .select("doc_id", "text_hash", "n_shingles", "group_id",
                     F.when(F.col("doc_id").isNotNull(),
                            F.coalesce("component_id", "doc_id")).alias("component_id")))
 
@@ -242,4 +246,5 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 def documents_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Group of near copies of every document, on pairs of words, and the one to keep."""
     found = group_near_duplicates(spark.read.parquet(f"{location}/documents.parquet"), words=2)
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return found.select("doc_id", "n_shingles", "component_id",
+                        (F.col("doc_id") == F.col("component_id")).alias("kept"))

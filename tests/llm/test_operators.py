@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from sitemigrate.llm import (language_model, mixing, near_duplicates, passages, quality, repeats,
                              tokenfiles, tokenscan, toxicity, urls)
 
@@ -88,6 +89,14 @@ def test_shingles_with_like_hashes_count_apart():
     assert bounds.tolist() == [0, 3]
 
 
+def test_one_copy_keeps_different_texts_of_one_id(spark):
+    one, other, third = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(5, one), (5, one), (5, other), (5, other.upper()), (6, one), (6, third), (None, one)]
+    kept = corpus_pipeline.keep_one_copy(spark, frame(spark, rows), "").collect()
+    assert Counter((r.doc_id, r.text.lower()) for r in kept) == Counter(
+        [(5, one), (5, other), (6, third), (None, one)])
+
+
 def test_tile_links_match_pairs():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 30, 20)).astype(np.uint64) for _ in range(40)]
