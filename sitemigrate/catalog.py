@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import audits, hierarchy, learn, legacy, reports, run, similarity, site
+from .plans import audits, hierarchy, learn, legacy, related, reports, run, search, similarity, site
 from .sources import validate
 from .streaming import jobs as streams
 
@@ -34,6 +34,8 @@ JOBS: dict[str, Job] = {
     "resume_site_migration": run.resume_site_migration_job,
     "incremental_posts_merge": run.incremental_posts_merge_job,
     "incremental_taxonomy_merge": run.incremental_taxonomy_merge_job,
+    "migrate_revisions": run.migrate_revisions,
+    "rebuild_search_index": search.rebuild_search_index,
     "validate_sources": validate.validate_sources_job,
     "migrate_site_as_written": legacy.migrate_site_as_written,
     # steps of the legacy parity run
@@ -99,6 +101,7 @@ JOBS: dict[str, Job] = {
     "duplicate_post_groups": hierarchy.duplicate_post_groups,
     # similarity and learning
     "near_duplicate_posts": similarity.near_duplicate_posts,
+    "related_posts_approx": related.related_posts_approx,
     "predict_missing_majors": learn.predict_missing_majors,
     "topic_clusters": learn.topic_clusters,
     # streaming

@@ -1,8 +1,7 @@
-"""Migration settings: content types, field keys, code lists and the two presets.
+"""Migration settings: content types, field keys and code lists.
 
-Code lists are plain Python data so that a site can pass its own. ``synthetic_major_labels``
-builds the synthetic list the bundled test tables use; ``SITE_MAJOR_LABELS`` is the list of
-the production scholarship site.
+The short lists are plain Python data. ``synthetic_major_labels`` names majors by their code;
+a site passes its own list of majors as a table (see ``plans.run.migrate_site``).
 """
 
 from __future__ import annotations
@@ -22,49 +21,7 @@ CLASS_LABELS = (
 # Degree-level terms, in the order they are created.
 DEGREE_NAMES = ("Undergraduate", "Graduate", "Professional")
 
-# Majors of the production site, code 1 to 114, in code order. Codes 16/18, 28/108 and
-# 29/30 share a label, and code 23's label ends in a space; both are kept as the site has them.
-SITE_MAJOR_LABELS = (
-    "Accounting", "Advertising", "Aerospace Engineering",
-    "Agricultural and Biological Engineering", "Agricultural Education and Communication",
-    "Agricultural Operations Management", "American Indian and Indigenous Studies",
-    "Animal Sciences", "Anthropology", "Applied Physiology and Kinesiology", "Architecture",
-    "Art", "Art Education", "Art History", "Astronomy", "Athletic Training", "Biochemistry",
-    "Athletic Training", "Biochemistry and Molecular Biology (IDS)", "Biology", "Botany",
-    "Building Construction", "Business Administration, General Business Online ",
-    "Business Administration, General Studies", "Chemical Engineering", "Chemistry",
-    "Civil Engineering", "Classical Studies", "Computer Engineering", "Computer Engineering",
-    "Computer Science", "Creative Photography", "Criminology and Law", "Dance",
-    "Decision and Information Sciences", "Digital Arts and Sciences",
-    "East Asian Languages and Literatures", "Economics", "Education",
-    "Electrical Engineering", "Engineering, Undecided", "English",
-    "Entomology and Nematology",
-    "Environmental Management in Agriculture and Natural Resources",
-    "Environmental Science", "Environmental Engineering",
-    "Family, Youth and Community Sciences", "Film and Media Studies (IDS)", "Finance",
-    "Fire and Emergency Services", "Food and Resource Economics",
-    "Food Science and Human Nutrition", "Forest Resources and Conservation", "French",
-    "Geography", "Geology", "Geomatics", "German", "Gold and Sports Turf Management (IDS)",
-    "Graphic Design", "Health Education and Behavior", "Health Science", "History",
-    "Horticultural Sciences", "Industrial and Systems Engineering", "Information Systems",
-    "Interior Design", "International Studies", "Jewish Studies", "Journalism",
-    "Landscape and Nursery Horticulture", "Landscape Architecture", "Linguistics",
-    "Management", "Marketing", "Materials Science and Engineering", "Mathematics",
-    "Mechanical Engineering", "Medieval and Early Modern Studies (IDS)",
-    "Microbiology and Cell Sciences", "Middle Eastern Languages and Cultures (IDS)",
-    "Modern European Studies (IDS)", "Music", "Music Education",
-    "Natural Resource Conservation", "Neurobiological Sciences (IDS)",
-    "Nuclear and Radiological Sciences", "Nuclear Engineering", "Nursing",
-    "Packaging Science", "Pharmacy", "Philosophy", "Physics", "Plant Science",
-    "Political Science", "Portuguese", "Psychology", "Public Relations",
-    "Recreation, Parks and Tourism", "Religion", "Russian", "Sociology",
-    "Soil and Water Science", "Spanish", "Sport Management", "Statistics",
-    "Sustainability and the Built Environment", "Classical Studies", "Theatre Performance",
-    "Theatre, General", "Visual Art Studies", "Wildlife Ecology and Conservation",
-    "Women Studies", "Zoology",
-)
-
-# Codes whose label is another code's label, on the production site and in the test list.
+# Codes that share another code's label.
 SHARED_MAJOR_CODES = {18: 16, 30: 29, 108: 28}
 
 OTHER_MAJOR_LABEL = "Others"
@@ -100,11 +57,7 @@ def synthetic_major_labels(n: int = 114) -> tuple[str, ...]:
 
 @dataclass(frozen=True)
 class MigrationConfig:
-    """Everything a migration run can vary.
-
-    ``preset`` is ``"repaired"`` (the default: unique keys, no orphans, every slug cleaned)
-    or ``"as_written"`` (the legacy script's behaviour, quirks included, for parity runs).
-    """
+    """Everything a migration run can vary."""
 
     content_types: tuple[str, ...] = ("scholarship",)
     post_type: str = "post"
@@ -115,8 +68,3 @@ class MigrationConfig:
     degree_names: tuple[str, ...] = DEGREE_NAMES
     fragments: tuple[str, ...] = EMPTY_PARAGRAPHS
     alias_prefix: str = "node/"
-    preset: str = "repaired"
-
-    @property
-    def repaired(self) -> bool:
-        return self.preset == "repaired"

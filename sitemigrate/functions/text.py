@@ -109,6 +109,21 @@ def strip_fragments(c: Column | str, fragments: tuple[str, ...] = EMPTY_PARAGRAP
     return c
 
 
+def plain_text(c: Column | str) -> Column:
+    """Text without markup: each tag, then each character entity, becomes a space."""
+    untagged = F.regexp_replace(_c(c), "<[^>]*>", " ")
+    return F.regexp_replace(untagged, "&[A-Za-z0-9#]+;", " ")
+
+
+def words_of(c: Column | str) -> Column:
+    """Lower-cased words: runs of letters, marks and decimal digits of any script.
+
+    A run of marks alone is no word. Accents count.
+    """
+    runs = F.regexp_extract_all(F.lower(_c(c)), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+    return F.filter(runs, lambda w: w.rlike(r"[\p{L}\p{Nd}]"))
+
+
 def count_occurrences(c: Column | str, fragment: str, ignore_case: bool = False) -> Column:
     """Non-overlapping occurrences of a literal fragment, found left to right."""
     c = _c(c)

@@ -3,6 +3,7 @@
 ``assign_ids`` numbers rows consecutively in a given order without a single-partition
 window over the data: rows are numbered within coarse, order-preserving buckets, and each
 bucket is offset by the sizes of the buckets below it (a table with one row per bucket).
+``number_rows`` does the same for a table of any size and value range, by sorted partitions.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..session import materialize
+
 
 def numeric_bucket(df: DataFrame, col: str, max_buckets: int = 4096,
                    apply_to: str | None = None) -> Column:
@@ -66,6 +69,27 @@ def assign_ids(df: DataFrame, id_col: str, order_by: Sequence[Column | str], sta
             .drop("_bucket", "_rn", "_off"))
 
 
+def number_rows(df: DataFrame, id_col: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
+    """Ids ``start``, ``start + 1``, ... in the order of ``order_by``, without gaps.
+
+    For tables of any size: rows are sorted into ranges, written once with their place in
+    their range, and offset by the sizes of the ranges before theirs. ``order_by`` must tell
+    all rows apart; otherwise equal rows are numbered in any order.
+    """
+    # The id holds the partition above its lowest 33 bits and the row's place below.
+    place = F.monotonically_increasing_id()
+    rows = materialize(df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+                       .withColumn("_place", place), "numbered")
+    part = F.shiftright("_place", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    own = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (rows.withColumn("_part", part).join(offsets, "_part")
+            .withColumn(id_col, (F.lit(start) + F.col("_before") + own).cast("bigint"))
+            .drop("_place", "_part", "_before"))
+
+
 def remap_keys(df: DataFrame, col: str, mapping: DataFrame, unique_by: Sequence[str],
                on_miss: str = "zero", keep_old: str | None = None) -> DataFrame:
     """Swap ``col`` for the mapped key, skipping rows whose move would collide.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ..config import (DEGREE_INDEX_TYPE, DEGREE_META_KEY,
                       SCALAR_FIELDS, MigrationConfig)
-from ..functions.codes import decode, decode_spliced
+from ..functions.codes import code_number, decode, decode_spliced
 from ..functions.text import match_key
 from ..functions.times import date_prefix
 from ..operators.reshape import unpivot_fields
@@ -58,9 +58,22 @@ def class_meta(field_class: DataFrame, ids: DataFrame, cfg: MigrationConfig) ->
             .where(F.col("label").isNotNull()).distinct())
 
 
-def major_meta(field_fields: DataFrame, ids: DataFrame, cfg: MigrationConfig) -> DataFrame:
-    """Decoded majors per post; a non-NULL value matching no code becomes 'Others'."""
+def major_meta(field_fields: DataFrame, ids: DataFrame, cfg: MigrationConfig,
+               labels: DataFrame | None = None) -> DataFrame:
+    """Decoded majors per post; a non-NULL value matching no code becomes 'Others'.
+
+    ``labels``, a table of ``code`` and ``label``, replaces the configured list. A code whose
+    label is missing or blank gives 'Others'; of several labels of a code the smallest counts.
+    """
     rows = latest_values(field_fields, "field_fields_value", ids)
+    if labels is not None:
+        listed = (labels.where(F.trim("label") != "")
+                  .groupBy(F.col("code").cast("double").alias("_code"))
+                  .agg(F.min("label").alias("_label")))
+        named = rows.select("nid", code_number("field_fields_value").alias("_code")).join(
+            listed, "_code", "left")
+        return named.select(F.col("nid").alias("post_id"), F.coalesce(
+            "_label", F.lit(cfg.other_major_label)).alias("label")).distinct()
     label = decode("field_fields_value", cfg.major_labels, on_miss="default",
                    default=cfg.other_major_label)
     return rows.select(F.col("nid").alias("post_id"), label.alias("label")).distinct()

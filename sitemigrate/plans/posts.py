@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, functions as F
 from ..config import MigrationConfig
 from ..functions.text import flag_label, path_basename, strip_fixed_prefix, strip_fragments
 from ..functions.times import epoch_to_datetime
+from ..operators.keys import number_rows
 
 POST_COLUMNS = ("id", "post_author", "post_date", "post_content", "post_title",
                 "post_excerpt", "post_name", "post_modified", "post_type", "post_status")
+REVISION_COLUMNS = ("id", "post_parent", *POST_COLUMNS[1:])
 
 
 def content_nodes(node: DataFrame, cfg: MigrationConfig) -> DataFrame:
@@ -89,6 +91,30 @@ def migrate_posts(node: DataFrame, revisions: DataFrame, url_alias: DataFrame,
     ).distinct().drop("vid")
 
 
+def saved_revisions(posts: DataFrame, node: DataFrame, revisions: DataFrame,
+                    cfg: MigrationConfig) -> DataFrame:
+    """Every saved revision of ``posts`` but the one shown, newer drafts and older ones alike.
+
+    Ids follow the largest post id in the order of the revision ids. They are given out before
+    the texts are looked up, so each text moves once.
+    """
+    shown = node.select("nid", F.col("vid").alias("shown")).join(
+        posts.select(F.col("id").alias("nid")), "nid", "left_semi")
+    wanted = (revisions.select("vid", "nid").distinct().join(shown, "nid")
+              .where(F.col("vid") != F.col("shown")).select("vid", "nid"))
+    last = posts.agg(F.max("id")).first()[0] or 0
+    numbered = number_rows(wanted, "id", ["vid"], start=last + 1)
+    texts = revisions.select("vid", "uid", "timestamp", "title", "teaser", "body")
+    saved = epoch_to_datetime("timestamp")
+    return numbered.join(texts, "vid").select(
+        "vid", "id", F.col("nid").alias("post_parent"), F.col("uid").alias("post_author"),
+        saved.alias("post_date"), strip_fragments("body", cfg.fragments).alias("post_content"),
+        F.col("title").alias("post_title"), F.col("teaser").alias("post_excerpt"),
+        F.concat(F.col("nid").cast("string"), F.lit("-revision-v1")).alias("post_name"),
+        saved.alias("post_modified"), F.lit("revision").alias("post_type"),
+        F.lit("inherit").alias("post_status")).distinct().drop("vid")
+
+
 def migrate_posts_as_written(node: DataFrame, revisions: DataFrame, url_alias: DataFrame,
                              cfg: MigrationConfig | None = None) -> DataFrame:
     """Posts as the legacy script writes them, for parity checks.
@@ -96,7 +122,7 @@ def migrate_posts_as_written(node: DataFrame, revisions: DataFrame, url_alias: D
     Every alias fans out, repeated rows are removed before the body clean-up and the name
     cut, and a name with no '/' left becomes ''.
     """
-    cfg = cfg or MigrationConfig(preset="as_written")
+    cfg = cfg or MigrationConfig()
     nodes = (content_nodes(node, cfg)
              .select("nid", "vid", "uid", "title", "created", "changed", "status")
              .withColumn("src", alias_key("nid", cfg)))

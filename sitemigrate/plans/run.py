@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..config import MigrationConfig
 from ..operators.keys import assign_ids
+from ..operators.tables import append
 from ..session import materialize, shared_dir
 from ..sources.publish import TargetStore, Written, empty_like, source_fingerprint
 from ..sources.schemas import SOURCE_SCHEMAS, TARGET_ORDER, TARGET_SCHEMAS
 from ..sources.tables import Sources
 from ..sources.validate import ValidationFailed, blocking_violations, validate_sources
 from . import taxonomy
+from .posts import POST_COLUMNS, REVISION_COLUMNS, saved_revisions
 from .site import SitePlan
 
 
@@ -26,6 +28,10 @@ class TargetCheckFailed(RuntimeError):
     """Built targets break a law of the published site; nothing was published."""
 
 
+class SourcesChanged(RuntimeError):
+    """Source files were replaced while a run was reading them; nothing was published."""
+
+
 class StopRequested(RuntimeError):
     """Raised by ``stop_after`` to halt a run part-way, as a crash would."""
 
@@ -36,8 +42,13 @@ def default_target(spark: SparkSession, location: str) -> str:
     return f"{shared_dir(spark)}/site-{name}"
 
 
-def _site_fingerprint(spark: SparkSession, location: str, cfg: MigrationConfig) -> str:
-    return source_fingerprint(spark, location, SOURCE_SCHEMAS, f"site {cfg}")
+def _site_fingerprint(spark: SparkSession, location: str, cfg: MigrationConfig,
+                      major_labels: DataFrame | None = None) -> str:
+    purpose = f"site {cfg}"
+    if major_labels is not None:
+        total = F.sum(F.xxhash64("code", "label").cast("decimal(20,0)"))
+        purpose += f" labels {major_labels.agg(total).first()[0]}"
+    return source_fingerprint(spark, location, SOURCE_SCHEMAS, purpose)
 
 
 def check_sources(sources: Sources) -> None:
@@ -63,7 +74,7 @@ def _violations(spark: SparkSession, written: dict[str, Written]) -> list[str]:
 
     dup(posts, ["id"], "post id")
     dup(terms, ["term_id"], "term id")
-    dup(terms, ["term_id", "taxonomy"], "(term_id, taxonomy)")
+    dup(tax, ["term_id", "taxonomy"], "(term_id, taxonomy)")
     dup(tax, ["term_taxonomy_id"], "taxonomy id")
     dup(links, ["object_id", "term_taxonomy_id"], "link")
     dup(meta, ["post_id", "meta_key"], "meta key of a post")
@@ -77,8 +88,8 @@ def _violations(spark: SparkSession, written: dict[str, Written]) -> list[str]:
 
 
 def build_targets(store: TargetStore, run_id: str, sources: Sources, cfg: MigrationConfig,
-                  done: dict[str, Written] | None = None, stop_after: int | None = None
-                  ) -> dict[str, Written]:
+                  done: dict[str, Written] | None = None, stop_after: int | None = None,
+                  major_labels: DataFrame | None = None) -> dict[str, Written]:
     """Write every target not already in ``done``; ``stop_after`` halts after that many."""
     spark = sources.spark
     written = dict(done or {})
@@ -95,7 +106,7 @@ def build_targets(store: TargetStore, run_id: str, sources: Sources, cfg: Migrat
 
     put("posts", lambda: SitePlan(sources, cfg).posts)
     ids = spark.read.parquet(written["posts"].path).select("id")
-    site = SitePlan(sources, cfg, ids=ids)
+    site = SitePlan(sources, cfg, ids=ids, major_labels=major_labels)
     put("postmeta", lambda: site.postmeta)
     put("terms", lambda: site.terms)
     put("term_relationships", lambda: site.links.select(*taxonomy.LINK_COLUMNS))
@@ -121,30 +132,42 @@ def _write_links(store: TargetStore, run_id: str, written: dict[str, Written],
         run_id, "term_taxonomy", taxonomy.with_counts(taxonomy_rows, links))
 
 
-def _finish(store: TargetStore, run_id: str, written: dict[str, Written]) -> DataFrame:
+def _build_and_publish(store: TargetStore, location: str, cfg: MigrationConfig,
+                       major_labels: DataFrame | None, fingerprint: str,
+                       pending: tuple[str, dict[str, Written]] | None,
+                       stop_after: int | None = None) -> DataFrame:
+    """Build what a run lacks from one listing of the source files, and publish all targets.
+
+    The files are compared again before publishing, so a site never mixes two exports.
+    """
+    sources = Sources(store.spark, location)
+    check_sources(sources)
+    run_id, done = pending or (store.start_run(fingerprint), {})
+    written = build_targets(store, run_id, sources, cfg, done, stop_after, major_labels)
     _require_valid(store.spark, written)
+    if _site_fingerprint(store.spark, location, cfg, major_labels) != fingerprint:
+        raise SourcesChanged(f"files under {location} changed during run {run_id}")
     store.publish(run_id, written)
     return store.counts_frame(written, TARGET_ORDER)
 
 
 def migrate_site(spark: SparkSession, location: str, target: str | None = None,
-                 cfg: MigrationConfig | None = None, stop_after: int | None = None
-                 ) -> DataFrame:
+                 cfg: MigrationConfig | None = None, stop_after: int | None = None,
+                 major_labels: DataFrame | None = None) -> DataFrame:
     """Migrate the whole site from ``location`` and publish it at ``target``.
 
+    ``major_labels`` is the site's own list of majors, a table of ``code`` and ``label``.
     Returns one row per target with the number of rows written.
     """
     cfg = cfg or MigrationConfig()
-    sources = Sources(spark, location)
-    check_sources(sources)
     store = TargetStore(spark, target or default_target(spark, location))
-    run_id = store.start_run(_site_fingerprint(spark, location, cfg))
-    written = build_targets(store, run_id, sources, cfg, stop_after=stop_after)
-    return _finish(store, run_id, written)
+    fingerprint = _site_fingerprint(spark, location, cfg, major_labels)
+    return _build_and_publish(store, location, cfg, major_labels, fingerprint, None, stop_after)
 
 
 def resume_site_migration(spark: SparkSession, location: str, target: str | None = None,
-                          cfg: MigrationConfig | None = None) -> DataFrame:
+                          cfg: MigrationConfig | None = None,
+                          major_labels: DataFrame | None = None) -> DataFrame:
     """Complete a stopped run on these sources, keeping the targets it finished.
 
     After a successful run on the same sources it changes nothing and returns the
@@ -152,18 +175,49 @@ def resume_site_migration(spark: SparkSession, location: str, target: str | None
     """
     cfg = cfg or MigrationConfig()
     store = TargetStore(spark, target or default_target(spark, location))
-    fingerprint = _site_fingerprint(spark, location, cfg)
+    fingerprint = _site_fingerprint(spark, location, cfg, major_labels)
     pending = store.open_run(fingerprint)
     if pending is None and store.fingerprint_of_published() == fingerprint:
         return store.counts_frame(store.published(), TARGET_ORDER)
+    return _build_and_publish(store, location, cfg, major_labels, fingerprint, pending)
+
+
+def linked_terms(store: TargetStore, group: str) -> DataFrame:
+    """The published terms of one group: ``name``, ``slug`` and the number of linked ``posts``."""
+    counts = store.read("term_taxonomy").where(F.col("taxonomy") == group)
+    return (store.read("terms").where(F.col("taxonomy") == group).select("term_id", "name", "slug")
+            .join(counts.select("term_id", F.col("count").alias("posts")), "term_id").drop("term_id"))
+
+
+def published_posts(store: TargetStore, cfg: MigrationConfig) -> DataFrame:
+    """The published posts, without the saved revisions that may stand beside them."""
+    return store.read("posts").where(F.col("post_type") == cfg.post_type).select(*POST_COLUMNS)
+
+
+def add_revisions(spark: SparkSession, location: str, target: str | None = None,
+                  cfg: MigrationConfig | None = None) -> DataFrame:
+    """Add the saved revisions of the published posts to the posts target; returns them.
+
+    Published posts stay as they are. Without a publication, posts and their meta are
+    published first. Merges publish posts alone, so add the revisions again after one: their
+    ids follow the posts', and nothing refers to them.
+    """
+    cfg = cfg or MigrationConfig()
+    store = TargetStore(spark, target or default_target(spark, location))
+    if "posts" not in store.published():
+        incremental_posts_merge(spark, location, store.location, cfg)
+    posts, previous = published_posts(store, cfg), store.published()
     sources = Sources(spark, location)
-    check_sources(sources)
-    if pending is None:
-        run_id, done = store.start_run(fingerprint), {}
-    else:
-        run_id, done = pending
-    written = build_targets(store, run_id, sources, cfg, done=done)
-    return _finish(store, run_id, written)
+    added = materialize(saved_revisions(posts, sources.node, sources.node_revisions, cfg),
+                        "revisions")
+    parents = posts.withColumn("post_parent", F.lit(0).cast("bigint"))
+    run_id = store.start_run(source_fingerprint(spark, location, ("node", "node_revisions"),
+                                                f"revisions {cfg}"))
+    written = {**previous, "posts": store.write_target(run_id, "posts", append(parents, added))}
+    if "terms" in previous:
+        _require_valid(spark, written)
+    store.publish(run_id, written)
+    return added
 
 
 def _row_hash(df: DataFrame, key: str) -> DataFrame:
@@ -191,12 +245,13 @@ def incremental_posts_merge(spark: SparkSession, location: str, target: str | No
     cfg = cfg or MigrationConfig()
     store = TargetStore(spark, target or default_target(spark, location))
     sources = Sources(spark, location)
+    check_sources(sources)
     fresh_posts = materialize(SitePlan(sources, cfg).posts, "merge-posts")
     fresh_meta = materialize(SitePlan(sources, cfg, ids=fresh_posts.select("id")).postmeta,
                              "merge-meta")
     previous = store.published()
     if "posts" in previous:
-        old_posts, old_meta = store.read("posts"), store.read("postmeta")
+        old_posts, old_meta = published_posts(store, cfg), store.read("postmeta")
     else:
         old_posts = empty_like(spark, TARGET_SCHEMAS["posts"])
         old_meta = empty_like(spark, TARGET_SCHEMAS["postmeta"])
@@ -242,6 +297,11 @@ def incremental_posts_merge(spark: SparkSession, location: str, target: str | No
     return spark.read.parquet(written["posts"].path)
 
 
+def migrate_revisions(spark: SparkSession, location: str) -> DataFrame:
+    """Saved revisions of the posts, added to the posts published under the shared folder."""
+    return add_revisions(spark, location).select(*REVISION_COLUMNS)
+
+
 def migrate_site_job(spark: SparkSession, location: str) -> DataFrame:
     """The whole migration, published under the session's shared folder."""
     return migrate_site(spark, location)
@@ -274,7 +334,9 @@ def incremental_taxonomy_merge(spark: SparkSession, location: str, target: str |
     previous = store.published()
     if "terms" not in previous:
         return _first_taxonomy(spark, location, target, cfg)
-    site = SitePlan(Sources(spark, location), cfg, ids=store.read("posts").select("id"))
+    sources = Sources(spark, location)
+    check_sources(sources)
+    site = SitePlan(sources, cfg, ids=published_posts(store, cfg).select("id"))
     fresh = site.taxonomy_rows
     old_terms = store.read("terms")
     old_tax = store.read("term_taxonomy")

@@ -18,10 +18,11 @@ from . import meta, posts, taxonomy
 
 class SitePlan:
     def __init__(self, sources: Sources, cfg: MigrationConfig | None = None,
-                 ids: DataFrame | None = None):
+                 ids: DataFrame | None = None, major_labels: DataFrame | None = None):
         self.src = sources
         self.cfg = cfg or MigrationConfig()
         self._ids = ids
+        self._major_labels = major_labels
 
     @property
     def spark(self) -> SparkSession:
@@ -59,7 +60,8 @@ class SitePlan:
 
     @cached_property
     def major_meta(self) -> DataFrame:
-        return meta.major_meta(self.src.content_field_fields, self.post_ids, self.cfg)
+        return meta.major_meta(self.src.content_field_fields, self.post_ids, self.cfg,
+                               self._major_labels)
 
     @cached_property
     def degree_meta(self) -> DataFrame:
@@ -147,7 +149,7 @@ def decode_codes_as_written(spark: SparkSession, location: str) -> DataFrame:
     """Class and major codes decoded as the legacy script does, for parity checks."""
     src = Sources(spark, location)
     return meta.decode_codes_as_written(src.content_field_class, src.content_field_fields,
-                                        MigrationConfig(preset="as_written"))
+                                        MigrationConfig())
 
 
 def migrate_terms(spark: SparkSession, location: str) -> DataFrame:

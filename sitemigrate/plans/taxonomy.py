@@ -119,10 +119,8 @@ def links(term_node: DataFrame, ids: DataFrame, taxonomy: DataFrame, degree_meta
             .select(F.col("nid").alias("object_id"), "term_taxonomy_id", "taxonomy"))
 
     def by_label(values: DataFrame, label_col: str, group: str) -> DataFrame:
-        # Degree, class and major rows are bounded by the code lists.
-        rows = F.broadcast(taxonomy.where(F.col("taxonomy") == group)
-                           .select(F.col("name").alias(label_col), "term_taxonomy_id",
-                                   "taxonomy"))
+        rows = taxonomy.where(F.col("taxonomy") == group).select(
+            F.col("name").alias(label_col), "term_taxonomy_id", "taxonomy")
         return values.join(rows, label_col).select(
             F.col("post_id").alias("object_id"), "term_taxonomy_id", "taxonomy")
 

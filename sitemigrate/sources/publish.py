@@ -16,9 +16,11 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
+from .tables import table_path
+
 LOG_SCHEMA = ("seq bigint, run_id string, event string, target string, path string, "
               "row_count bigint, detail string, ts double")
 
@@ -67,10 +69,14 @@ class TargetStore:
         return run_id
 
     def write_target(self, run_id: str, target: str, df: DataFrame) -> Written:
-        """Write one target to a folder of its own and record it once the write commits."""
+        """Write one target to a folder of its own and record it once the write commits.
+
+        Its rows are counted while they are written.
+        """
         path = f"{self.location}/runs/{run_id}/{target}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path)
-        count = self.spark.read.parquet(path).count()
+        rows = Observation()
+        df.observe(rows, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        count = rows.get.get("rows", 0)
         self._append(run_id, "written", target, path, count)
         return Written(target, path, count)
 
@@ -126,12 +132,12 @@ class TargetStore:
 def source_fingerprint(spark: SparkSession, location: str, names, purpose: str) -> str:
     """Identity of a source snapshot (path, size and time of its files) and its purpose.
 
-    ``purpose`` names the kind of run and its settings. Spark sums the files up, so their
-    names are never gathered in one place.
+    ``purpose`` names the kind of run and its settings. Spark lists the files and sums them up,
+    without opening them or gathering their names in one place.
     """
-    tables = [spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet").select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        .distinct() for name in names]
+    tables = [spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+              .load(table_path(location, name)).select("path", "length", "modificationTime")
+              for name in names]
     files = reduce(DataFrame.unionByName, tables)
     count, total = files.agg(
         F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(20,0)"))).first()

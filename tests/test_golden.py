@@ -77,7 +77,7 @@ def test_legacy_migration_reproduces_the_script(spark, golden):
     labels = list(synthetic_major_labels())
     labels[47] = "Film and Media Studies (IDS)"
     legacy = LegacyMigration(Sources(spark, golden),
-                             MigrationConfig(major_labels=tuple(labels), preset="as_written"))
+                             MigrationConfig(major_labels=tuple(labels)))
     terms = {r.term_id: r.slug for r in legacy.terms.collect()}
     assert terms == {10: "law_", 20: "arts_and_sciences", 21: "undergraduate", 22: "graduate",
                      23: "professional", 24: "college_freshman", 25: "high_school_senior",

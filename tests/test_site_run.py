@@ -13,11 +13,12 @@ from sitemigrate.config import MigrationConfig
 from sitemigrate.plans import run
 from sitemigrate.plans.site import SitePlan
 from sitemigrate.sources.publish import TargetStore
+from sitemigrate.sources.schemas import SOURCE_SCHEMAS
 from sitemigrate.sources.tables import SchemaMismatch, Sources
 from sitemigrate.sources.validate import ValidationFailed
 
 from .conftest import sf_dir
-from .sites import GOLDEN, node, write_site
+from .sites import GOLDEN, node, revision, write_site
 
 ORDER = ["posts", "postmeta", "terms", "term_taxonomy", "term_relationships", "comments", "links"]
 
@@ -175,3 +176,68 @@ def test_posts_merge_removes_links_of_deleted_posts(spark):
     rows = published_rows(spark, target)
     assert {r[0] for r in rows["posts"]} == {2} == {r[0] for r in rows["term_relationships"]}
     assert sum(r[5] for r in rows["term_taxonomy"]) == len(rows["term_relationships"])
+
+
+def test_sources_replaced_during_a_run_stop_it(spark, monkeypatch):
+    """New field rows arrive after the posts were written; old posts must not get new terms."""
+    target = tempfile.mkdtemp(prefix="targets-")
+    source = write_site(spark, GOLDEN)
+    build = run.build_targets
+
+    def build_then_change(*args, **kwargs):
+        written = build(*args, **kwargs)
+        (spark.createDataFrame([(11, 2, 1, "3")], SOURCE_SCHEMAS["content_field_class"]).coalesce(1)
+         .write.mode("append").parquet(f"{source}/content_field_class.parquet"))
+        return written
+
+    monkeypatch.setattr(run, "build_targets", build_then_change)
+    with pytest.raises(run.SourcesChanged):
+        run.migrate_site(spark, source, target)
+    assert TargetStore(spark, target).published() == {}
+
+
+def test_merges_refuse_invalid_sources(spark):
+    tables = dict(GOLDEN)
+    tables["node"] = GOLDEN["node"] + [node(1, 11, "Again", 0, 0, "scholarship", 1)]
+    bad, target = write_site(spark, tables), tempfile.mkdtemp(prefix="targets-")
+    for merge in (run.incremental_posts_merge, run.incremental_taxonomy_merge):
+        with pytest.raises(ValidationFailed):
+            merge(spark, bad, target)
+    assert TargetStore(spark, target).published() == {}
+
+
+def test_revisions_are_added_beside_unchanged_posts(spark):
+    target = tempfile.mkdtemp(prefix="targets-")
+    tables = dict(GOLDEN)
+    # A newer draft of item 1, twice, and a revision of an item that is no post.
+    draft = revision(12, 1, "draft<p>&nbsp;</p>", " t ", timestamp=60, uid=9, title="New")
+    tables["node_revisions"] = GOLDEN["node_revisions"] + [draft, draft, revision(30, 3, "p", "p")]
+    source = write_site(spark, tables)
+    run.migrate_site(spark, source, target)
+    store = TargetStore(spark, target)
+    before = sorted(tuple(r) for r in store.read("posts").collect())
+    added = {r.id: r for r in run.add_revisions(spark, source, target).collect()}
+    assert [(i, r.post_parent, r.post_content) for i, r in sorted(added.items())] == [
+        (3, 1, "old"), (4, 1, "draft")]
+    assert (added[4].post_author, added[4].post_title, added[4].post_excerpt, added[4].post_name,
+            added[4].post_type, added[4].post_status) == (
+        9, "New", " t ", "1-revision-v1", "revision", "inherit")
+    kept = run.published_posts(store, MigrationConfig())
+    assert sorted(tuple(r) for r in kept.collect()) == before
+    assert store.read("posts").count() == len(before) + 2
+    merged = run.incremental_posts_merge(spark, source, target)
+    assert sorted(tuple(r) for r in merged.collect()) == before
+
+
+def test_major_labels_from_a_table(spark):
+    """Listed codes get their label unchanged; unlisted and blank ones become 'Others'."""
+    tables = dict(GOLDEN)
+    tables["content_field_fields"] = [(11, i, 1, v) for i, v in enumerate(["1", " 2.0", "3", "4", None])]
+    tables["content_field_fields"] += [(21, 0, 2, "5"), (21, 1, 2, "x")]
+    labels = spark.createDataFrame([(1, "Law "), (2, "law "), (3, "  "), (5, "Law "), (6, None)],
+                                   "code int, label string")
+    target = tempfile.mkdtemp(prefix="targets-")
+    run.migrate_site(spark, write_site(spark, tables), target, major_labels=labels)
+    found = run.linked_terms(TargetStore(spark, target), "major").collect()
+    assert {(r.name, r.slug, r.posts) for r in found} == {
+        ("Law ", "law", 2), ("law ", "law", 1), ("Others", "others", 2)}
