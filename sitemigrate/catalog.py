@@ -9,7 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import audits, hierarchy, learn, legacy, related, reports, run, search, similarity, site
+from .plans import (audits, hierarchy, learn, legacy, related, repair, reports, run, search, similarity,
+                    site)
 from .sources import validate
 from .streaming import jobs as streams
 
@@ -39,6 +40,10 @@ JOBS: dict[str, Job] = {
     "validate_sources": validate.validate_sources_job,
     "migrate_site_as_written": legacy.migrate_site_as_written,
     # steps of the legacy parity run
+    "migrate_terms_as_written": legacy.migrate_terms_as_written,
+    "migrate_term_taxonomy_as_written": legacy.migrate_term_taxonomy_as_written,
+    "migrate_term_relationships_as_written": legacy.migrate_term_relationships_as_written,
+    "repair_legacy_site": repair.repair_legacy_site,
     "key_violations": legacy.key_violations,
     "legacy_link_audit": legacy.legacy_link_audit,
     "latest_revision": legacy.latest_revision,

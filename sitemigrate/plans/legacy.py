@@ -8,15 +8,16 @@ matching follows the source database's case- and trailing-space-insensitive coll
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..config import (CLASS_META_KEY, DEGREE_INDEX_TYPE, DEGREE_META_KEY, MAJOR_META_KEY,
                       MigrationConfig)
 from ..functions.codes import decode_spliced
 from ..functions.text import match_key, slugify_as_written
-from ..operators.keys import assign_ids, remap_keys
+from ..operators.keys import number_rows, remap_keys
 from ..operators.revisions import latest_rows
-from ..operators.tables import delete_where
 from ..session import materialize
 from ..sources.tables import Sources
 from . import meta as meta_plan
@@ -24,123 +25,155 @@ from . import posts as posts_plan
 
 # Slugs the script classifies, as it spells them (the first class slug has a typo).
 DEGREE_SLUGS = ("undergraduate", "professional", "graduate")
+TAXONOMY_COLUMNS = ("term_taxonomy_id", "term_id", "taxonomy", "description", "parent")
 CLASS_SLUGS = ("high_hchool_senior", "college_freshman", "college_sophomore", "college_junior",
                "college_senior", "graduate_student")
 
 
 class LegacyMigration:
+    """The legacy run's tables, each built when first asked for and from no more than it needs."""
+
     def __init__(self, sources: Sources, cfg: MigrationConfig | None = None):
         self.src = sources
         self.cfg = cfg or MigrationConfig()
-        self._build()
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.src.spark
-
-    def _derived_terms(self, values: DataFrame, after: DataFrame) -> DataFrame:
-        """Distinct staged values (by the collation's key) as new terms after ``after``."""
-        named = (values.select(F.coalesce("meta_value", F.lit("")).alias("v"))
-                 .groupBy(match_key("v").alias("_k")).agg(F.min("v").alias("name")))
-        start = after.agg((F.coalesce(F.max("term_id"), F.lit(0)) + 1).alias("start"))
-        rows = assign_ids(named, "term_id", ["name"], bucket=F.ascii("name"), start_from=start)
-        return rows.select("term_id", "name", slugify_as_written("name", strip_parens=False).alias("slug"))
-
-    def _taxonomy_batch(self, rows: DataFrame, taxonomy: str, after: DataFrame | None) -> DataFrame:
-        start = (after.agg((F.coalesce(F.max("term_taxonomy_id"), F.lit(0)) + 1).alias("start"))
-                 if after is not None else self.spark.createDataFrame([(1,)], "start bigint"))
-        if "parent" not in rows.columns:
-            rows = rows.withColumn("parent", F.lit(0).cast("bigint"))
-        if "description" not in rows.columns:
-            rows = rows.withColumn("description", F.lit(""))
-        numbered = assign_ids(rows.withColumn("taxonomy", F.lit(taxonomy)), "term_taxonomy_id",
-                              ["term_id", "parent"], start_from=start,
-                              bucket=F.floor(F.col("term_id") / F.lit(1 << 20)))
-        return numbered.select("term_taxonomy_id", "term_id", "taxonomy", "description", "parent")
-
-    def _build(self) -> None:
-        src, cfg, spark = self.src, self.cfg, self.spark
-        # Source terms and their category rows: one per (tid, parent), parents duplicated.
-        used = (src.term_data.join(src.term_hierarchy, "tid")
-                .join(src.term_node.select("tid").distinct(), "tid"))
-        source_terms = used.select(
+    # -- terms ---------------------------------------------------------------------------
+    @cached_property
+    def _used(self) -> DataFrame:
+        """Source terms that tag an item, once for each of their parents."""
+        return (self.src.term_data.join(self.src.term_hierarchy, "tid")
+                .join(self.src.term_node.select("tid").distinct(), "tid", "left_semi"))
+
+    @cached_property
+    def source_terms(self) -> DataFrame:
+        return self._used.select(
             F.col("tid").alias("term_id"), F.coalesce("name", F.lit("")).alias("name"),
             slugify_as_written("name", strip_parens=True).alias("slug")).distinct()
-        category = used.select(F.col("tid").alias("term_id"),
-                               F.coalesce("description", F.lit("")).alias("description"),
-                               "parent").distinct()
-        tax = materialize(self._taxonomy_batch(category, cfg.category_taxonomy, None), "legacy-tax")
-        self.source_terms = source_terms
-        self.category_rows = tax
-
-        # Degree words staged as meta, then the three degree terms and their rows.
-        degree_meta = _degree_meta(src)
-        start = source_terms.agg((F.coalesce(F.max("term_id"), F.lit(0)) + 1).alias("start"))
-        seeds = spark.createDataFrame([(i, n) for i, n in enumerate(cfg.degree_names)],
-                                      "pos int, name string")
-        degrees = assign_ids(seeds, "term_id", ["pos"], start_from=start).select(
-            "term_id", "name", F.lower("name").alias("slug"))
-        terms = materialize(source_terms.unionByName(degrees), "legacy-terms")
-        self.first_terms = terms
-        tax = materialize(tax.unionByName(self._taxonomy_batch(
-            terms.where(F.col("slug").isin(list(DEGREE_SLUGS))).select("term_id"), "degree", tax)),
-            "legacy-tax")
-
-        # Class values of the latest rows of every item, decoded by splicing.
-        cls = meta_plan.latest_values(src.content_field_class, "field_class_value", None)
-        class_meta = cls.select(F.col("nid").alias("post_id"), F.lit(CLASS_META_KEY).alias("meta_key"),
-                                decode_spliced("field_class_value", cfg.class_labels, False)
-                                .alias("meta_value"))
-        terms = materialize(terms.unionByName(self._derived_terms(class_meta, terms)), "legacy-terms")
-        tax = materialize(tax.unionByName(self._taxonomy_batch(
-            terms.where(F.col("slug").isin(list(CLASS_SLUGS))).select("term_id"), "class", tax)),
-            "legacy-tax")
-
-        # Major values: unknown codes stay as they are.
-        maj = meta_plan.latest_values(src.content_field_fields, "field_fields_value", None)
-        major_meta = maj.select(F.col("nid").alias("post_id"), F.lit(MAJOR_META_KEY).alias("meta_key"),
-                                decode_spliced("field_fields_value", cfg.major_labels, True)
-                                .alias("meta_value"))
-        terms = materialize(terms.unionByName(self._derived_terms(major_meta, terms)), "legacy-terms")
-        major_names = major_meta.select(match_key("meta_value").alias("_k")).distinct()
-        tax = materialize(tax.unionByName(self._taxonomy_batch(
-            terms.join(major_names, match_key("name") == F.col("_k"), "left_semi").select("term_id"),
-            "major", tax)), "legacy-tax")
-
-        # Links by value (every staged meta row, no de-duplication), then direct tag links.
-        staged = degree_meta.unionByName(class_meta).unionByName(major_meta)
-        named_tax = tax.join(terms.select("term_id", match_key("name").alias("_k")), "term_id")
-        by_value = (staged.where(F.col("meta_value").isNotNull())
-                    .join(named_tax, match_key("meta_value") == F.col("_k"))
-                    .select(F.col("post_id").alias("object_id"), "term_taxonomy_id"))
-        direct = _direct_links(src)
-        links = by_value.unionByName(direct)
-
-        self.staged_meta = staged
-        self.by_value_links = by_value
-        self.direct_links = direct
-        self.degree_meta = degree_meta
-
-        # Scalar meta, then the staged keys are deleted.
-        scalar = meta_plan.scalar_meta_as_written(src.content_type_scholarship)
-        postmeta = delete_where(staged.unionByName(scalar),
-                                F.col("meta_key").isin(DEGREE_META_KEY, CLASS_META_KEY, MAJOR_META_KEY))
-
-        # Counts are taken before the remap, which then rewrites every link.
-        links = materialize(links, "legacy-links")
-        counts = links.groupBy("term_taxonomy_id").agg(F.count("object_id").alias("count"))
-        self.term_taxonomy = (tax.join(counts, "term_taxonomy_id", "left")
-                              .withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint")))
-        mapping = tax.select(F.col("term_id").alias("old"), F.col("term_taxonomy_id").alias("new"))
-        self.links_before_remap = links
-        remapped = remap_keys(links, "term_taxonomy_id", mapping, ["object_id", "term_taxonomy_id"],
-                              on_miss="zero", keep_old="before")
-        self.remapped = remapped
-        self.term_relationships = remapped.drop("before")
-        self.terms = terms.withColumn("term_group", F.lit(0).cast("bigint"))
-        self.taxonomy = tax
-        self.postmeta = postmeta
-        self.posts = posts_plan.migrate_posts_as_written(src.node, src.node_revisions, src.url_alias, cfg)
+
+    def _decoded(self, rows: DataFrame, value: str, key: str, labels, keep_unknown: bool) -> DataFrame:
+        return meta_plan.latest_values(rows, value, None).select(
+            F.col("nid").alias("post_id"), F.lit(key).alias("meta_key"),
+            decode_spliced(value, labels, keep_unknown).alias("meta_value"))
+
+    @cached_property
+    def class_meta(self) -> DataFrame:
+        """Class values of every item's latest revision; unknown ones are NULL."""
+        return self._decoded(self.src.content_field_class, "field_class_value", CLASS_META_KEY,
+                             self.cfg.class_labels, False)
+
+    @cached_property
+    def major_meta(self) -> DataFrame:
+        """Major values of every item's latest revision; unknown ones stay as they are."""
+        return self._decoded(self.src.content_field_fields, "field_fields_value", MAJOR_META_KEY,
+                             self.cfg.major_labels, True)
+
+    @cached_property
+    def new_terms(self) -> DataFrame:
+        """Degree terms as listed, then a term for each class and each major value by name.
+
+        Values that the collation holds to be equal share a term.
+        """
+        def derived(values: DataFrame, batch: int) -> DataFrame:
+            named = (values.select(F.coalesce("meta_value", F.lit("")).alias("v"))
+                     .groupBy(match_key("v")).agg(F.min("v").alias("name")))
+            return named.select(F.lit(batch).alias("batch"), F.lit(0).alias("pos"), "name")
+
+        degrees = self.src.spark.createDataFrame(
+            [(1, i, name) for i, name in enumerate(self.cfg.degree_names)],
+            "batch int, pos int, name string")
+        rows = degrees.unionByName(derived(self.class_meta, 2)).unionByName(derived(self.major_meta, 3))
+        last = self._used.agg(F.max("tid")).first()[0] or 0
+        return number_rows(rows, "term_id", ["batch", "pos", "name"], start=last + 1).select(
+            "term_id", "name", slugify_as_written("name", strip_parens=False).alias("slug"), "batch")
+
+    @cached_property
+    def _terms(self) -> DataFrame:
+        return materialize(self.source_terms.withColumn("batch", F.lit(0)).unionByName(self.new_terms),
+                           "legacy-terms")
+
+    @property
+    def terms(self) -> DataFrame:
+        return self._terms.select("term_id", "name", "slug", F.lit(0).cast("bigint").alias("term_group"))
+
+    # -- taxonomy rows -------------------------------------------------------------------
+    def _categories(self) -> DataFrame:
+        return self._used.select(
+            F.lit(0).alias("batch"), F.col("tid").alias("term_id"),
+            F.lit(self.cfg.category_taxonomy).alias("taxonomy"),
+            F.coalesce("description", F.lit("")).alias("description"), "parent").distinct()
+
+    @cached_property
+    def category_rows(self) -> DataFrame:
+        return number_rows(self._categories(), "term_taxonomy_id", ["term_id", "parent"]).select(
+            *TAXONOMY_COLUMNS)
+
+    @cached_property
+    def taxonomy(self) -> DataFrame:
+        """Category rows, then the terms that the script files under degree, class and major."""
+        terms = self._terms
+        majors = self.major_meta.select(match_key("meta_value").alias("_k")).distinct()
+        groups = {
+            "degree": terms.where(F.col("slug").isin(*DEGREE_SLUGS) & (F.col("batch") <= 1)),
+            "class": terms.where(F.col("slug").isin(*CLASS_SLUGS) & (F.col("batch") <= 2)),
+            "major": terms.join(majors, match_key("name") == F.col("_k"), "left_semi")}
+        rows = self._categories()
+        for batch, (name, members) in enumerate(groups.items(), 1):
+            rows = rows.unionByName(members.select(
+                F.lit(batch).alias("batch"), "term_id", F.lit(name).alias("taxonomy"),
+                F.lit("").alias("description"), F.lit(0).cast("bigint").alias("parent")))
+        return number_rows(rows, "term_taxonomy_id", ["batch", "term_id", "parent"]).select(
+            *TAXONOMY_COLUMNS)
+
+    # -- links ---------------------------------------------------------------------------
+    @cached_property
+    def by_value_links(self) -> DataFrame:
+        """Every staged value linked to each taxonomy row whose term has its name."""
+        staged = _degree_meta(self.src).unionByName(self.class_meta).unionByName(self.major_meta)
+        named = self.taxonomy.join(self._terms.select("term_id", match_key("name").alias("_k")), "term_id")
+        return (staged.where(F.col("meta_value").isNotNull())
+                .join(named, match_key("meta_value") == F.col("_k"))
+                .select(F.col("post_id").alias("object_id"), "term_taxonomy_id"))
+
+    @cached_property
+    def links_before_remap(self) -> DataFrame:
+        return materialize(self.by_value_links.unionByName(_direct_links(self.src)), "legacy-links")
+
+    @cached_property
+    def term_taxonomy(self) -> DataFrame:
+        """Taxonomy rows with their counts, which are taken before the remap."""
+        counts = self.links_before_remap.groupBy("term_taxonomy_id").agg(
+            F.count("object_id").alias("count"))
+        return (self.taxonomy.join(counts, "term_taxonomy_id", "left")
+                .withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint")))
+
+    @cached_property
+    def remapped(self) -> DataFrame:
+        mapping = self.taxonomy.select(F.col("term_id").alias("old"),
+                                       F.col("term_taxonomy_id").alias("new"))
+        return remap_keys(self.links_before_remap, "term_taxonomy_id", mapping,
+                          ["object_id", "term_taxonomy_id"], on_miss="zero", keep_old="before")
+
+    @property
+    def term_relationships(self) -> DataFrame:
+        return self.remapped.drop("before")
+
+    # -- posts and meta ------------------------------------------------------------------
+    @cached_property
+    def postmeta(self) -> DataFrame:
+        """Scalar meta alone: the script deletes the staged values once they are links."""
+        return meta_plan.scalar_meta_as_written(self.src.content_type_scholarship)
+
+    @cached_property
+    def posts(self) -> DataFrame:
+        return posts_plan.migrate_posts_as_written(self.src.node, self.src.node_revisions,
+                                                   self.src.url_alias, self.cfg)
+
+    @cached_property
+    def post_names(self) -> DataFrame:
+        """(id, post_name) of the posts, read without their texts."""
+        blank = self.src.node_revisions.select("vid", F.lit("").alias("body"), F.lit("").alias("teaser"))
+        return posts_plan.migrate_posts_as_written(self.src.node, blank, self.src.url_alias,
+                                                   self.cfg).select("id", "post_name")
 
 
 def migrate_site_as_written(spark: SparkSession, location: str) -> DataFrame:
@@ -249,15 +282,20 @@ def _degree_meta(src: Sources) -> DataFrame:
 
 
 def multi_value_meta(spark: SparkSession, location: str) -> DataFrame:
-    """Class and major values of every item's latest revision, staged as legacy meta rows."""
-    staged = _legacy(spark, location).staged_meta
-    return staged.where(F.col("meta_key").isin(CLASS_META_KEY, MAJOR_META_KEY))
+    """Class and major values as stored at every item's latest revision, as meta rows."""
+    src = Sources(spark, location)
+
+    def staged(rows: DataFrame, value: str, key: str) -> DataFrame:
+        return meta_plan.latest_values(rows, value, None).select(
+            F.col("nid").alias("post_id"), F.lit(key).alias("meta_key"), F.col(value).alias("meta_value"))
+
+    return staged(src.content_field_class, "field_class_value", CLASS_META_KEY).unionByName(
+        staged(src.content_field_fields, "field_fields_value", MAJOR_META_KEY))
 
 
 def derive_terms(spark: SparkSession, location: str) -> DataFrame:
     """Terms the legacy run derives from staged class and major values, with their ids."""
-    legacy = _legacy(spark, location)
-    return legacy.terms.join(legacy.first_terms.select("term_id"), "term_id", "left_anti")
+    return _legacy(spark, location).new_terms.where("batch > 1").drop("batch")
 
 
 def classify_by_slug(spark: SparkSession, location: str) -> DataFrame:
@@ -285,4 +323,19 @@ def refresh_counts(spark: SparkSession, location: str) -> DataFrame:
     return _legacy(spark, location).term_taxonomy
 
 
+def migrate_terms_as_written(spark: SparkSession, location: str) -> DataFrame:
+    """The term table as the legacy script writes it, slug faults and the empty term included."""
+    return _legacy(spark, location).terms
+
+
+def migrate_term_taxonomy_as_written(spark: SparkSession, location: str) -> DataFrame:
+    """Taxonomy rows as the legacy script writes them, misfiled terms and early counts included."""
+    return refresh_counts(spark, location)
+
+
+def migrate_term_relationships_as_written(spark: SparkSession, location: str) -> DataFrame:
+    """Post-term links as the legacy script leaves them after its key change."""
+    return remap_keys_job(spark, location)
+
+
 __all__ = ["LegacyMigration", "migrate_site_as_written", "key_violations", "legacy_link_audit"]
