@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .plans import (audits, hierarchy, learn, legacy, related, repair, reports, run, search, similarity,
                     site)
 from .sources import validate
-from .streaming import jobs as streams
+from .streaming import jobs as streams, latest
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -110,6 +110,7 @@ JOBS: dict[str, Job] = {
     "predict_missing_majors": learn.predict_missing_majors,
     "topic_clusters": learn.topic_clusters,
     # streaming
+    "stream_latest_revision": latest.stream_latest_revision,
     "stream_posts_upsert": streams.stream_posts_upsert,
     "stream_postmeta_latest": streams.stream_postmeta_latest,
     "stream_unknown_codes": streams.stream_unknown_codes,

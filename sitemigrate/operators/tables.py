@@ -41,13 +41,12 @@ def upsert(target: DataFrame, rows: DataFrame, keys: Sequence[str],
            order_by: Sequence[Column] | None = None) -> DataFrame:
     """Each incoming row wholly replaces the target row with its key.
 
-    When several incoming rows share a key, the first by ``order_by`` wins (all are kept
-    when no order is given, as a plain replace would do).
+    When several incoming rows share a key, the first by ``order_by`` wins. Rows of a table
+    have no order of arrival, so without ``order_by`` the largest row by its columns wins.
     """
-    if order_by:
-        w = Window.partitionBy(*keys).orderBy(*order_by)
-        rows = rows.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
     rows = conform(rows, target.schema)
+    w = Window.partitionBy(*keys).orderBy(*(order_by or [F.desc(c) for c in target.columns]))
+    rows = rows.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
     return target.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
 
 
