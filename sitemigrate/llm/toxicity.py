@@ -9,6 +9,7 @@ texts are looked up.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -67,6 +68,8 @@ class Model:
     def _scores(self, texts: list[bytes], table: np.ndarray) -> np.ndarray:
         text_of, slots = ngram_slots(texts, table != 0)
         total = np.bincount(text_of, weights=table[slots], minlength=len(texts))
+        if self.intercept == -math.inf:
+            return np.zeros(len(texts))
         return 1 / (1 + np.exp(-np.clip(total + self.intercept, -500, 500)))
 
 
@@ -136,13 +139,15 @@ def fit_regression(text_of: np.ndarray, features: np.ndarray, ratios: np.ndarray
 def train(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> Model:
     """Learn from ``text`` and ``toxic`` (0 or 1; rows with another value are left out).
 
-    Counts and ratios come from all rows, the weights from at most ``sample`` of them. With
-    no labelled rows every score is a half.
+    Counts and ratios come from all rows, the weights from at most ``sample`` of them. Rows of
+    both labels are needed to tell texts apart; without them every score is 0.
     """
     labelled = materialize(labelled.where("toxic IN (0, 1)").select(
         F.col("text").cast("string"), F.col("toxic").cast("int")), "toxic-labelled")
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     none, some = sizes.get(0, 0), sizes.get(1, 0)
+    if not (none and some):
+        return Model(np.zeros(0, dtype=np.int64), np.zeros(0), -math.inf)
     share_toxic, share_other = ((F.col("toxic") + 1) / F.lit(some + 2.0),
                                 (F.col("other") + 1) / F.lit(none + 2.0))
     spread = F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("other") + 1))
@@ -160,14 +165,19 @@ def train(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> Model:
     text_of = np.repeat(np.arange(len(rows)), [len(h) for h in held])
     features = np.concatenate(held) if held else np.zeros(0, dtype=np.int32)
     toxic = np.array([r["toxic"] for r in rows], dtype=float)
-    if not len(rows):
-        return Model(slots[:0], ratios[:0], 0.0)
     weights, intercept = fit_regression(text_of, features, ratios, toxic)
     return Model(slots, weights * ratios, intercept)
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
-    """The columns of ``docs`` with ``_toxicity`` from 0 to 1. Null texts count as empty."""
+    """The columns of ``docs`` with ``_toxicity`` from 0 to 1. Null texts count as empty.
+
+    A column that already has that name is replaced.
+    """
+    docs = docs.drop("_toxicity")
+    source = "_text"
+    while source in docs.columns:
+        source = f"_{source}"
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,14 +185,14 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
         table[shared.value.slots] = shared.value.weights
         for batch in ta.record_batches(batches):
             parts = [shared.value._scores(texts, table)
-                     for _, texts in ta.chunked(batch.column("_text"))]
-            columns = [c for c, name in zip(batch.columns, batch.schema.names) if name != "_text"]
+                     for _, texts in ta.chunked(batch.column(source))]
+            columns = [c for c, name in zip(batch.columns, batch.schema.names) if name != source]
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(np.concatenate(parts))],
-                names=[*(n for n in batch.schema.names if n != "_text"), "_toxicity"])
+                names=[*(n for n in batch.schema.names if n != source), "_toxicity"])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
-    return (docs.withColumn("_text", F.col("text").cast("string"))
+    return (docs.withColumn(source, F.col("text").cast("string"))
             .mapInArrow(score, ", ".join([*fields, "_toxicity double"])))
 
 
