@@ -9,8 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (audits, hierarchy, learn, legacy, related, repair, reports, run, search, similarity,
-                    site)
+from .plans import (addresses, audits, hierarchy, learn, legacy, related, repair, reports, run, search,
+                    similarity, site, timeline)
 from .sources import validate
 from .streaming import jobs as streams, latest
 
@@ -35,6 +35,7 @@ JOBS: dict[str, Job] = {
     "resume_site_migration": run.resume_site_migration_job,
     "incremental_posts_merge": run.incremental_posts_merge_job,
     "incremental_taxonomy_merge": run.incremental_taxonomy_merge_job,
+    "assign_post_addresses": addresses.assign_post_addresses,
     "migrate_revisions": run.migrate_revisions,
     "rebuild_search_index": search.rebuild_search_index,
     "validate_sources": validate.validate_sources_job,
@@ -67,6 +68,7 @@ JOBS: dict[str, Job] = {
     "meta_value_profile": audits.meta_value_profile,
     "field_change_history": audits.field_change_history,
     "posts_as_of": audits.posts_as_of,
+    "scholarship_timeline": timeline.scholarship_timeline,
     "unknown_code_values": audits.unknown_code_values,
     "name_clash_terms": audits.name_clash_terms,
     "orphan_rows": audits.orphan_rows,

@@ -118,10 +118,8 @@ def expire_posts(spark: SparkSession, location: str,
     return expiry.join(p.heads.select(F.col("id").alias("post_id"), "post_status"), "post_id")
 
 
-def open_scholarships(spark: SparkSession, location: str,
-                      as_of: datetime.date = datetime.date(2017, 11, 1)) -> DataFrame:
-    """Published scholarships still open on ``as_of``: deadline not passed, not expired."""
-    p = plan(spark, location)
+def open_posts(p: SitePlan, as_of: datetime.date = datetime.date(2017, 11, 1)) -> DataFrame:
+    """Published posts whose deadline has not passed and which have not expired on a day."""
     day = F.lit(as_of)
     wide = _meta_wide(p)
     rows = (p.heads.where(F.col("post_status") == "publish").select("id", "post_title")
@@ -133,6 +131,12 @@ def open_scholarships(spark: SparkSession, location: str,
     return rows.where(keep).select(F.col("id").alias("post_id"), "post_title", "deadline", "value")
 
 
+def open_scholarships(spark: SparkSession, location: str,
+                      as_of: datetime.date = datetime.date(2017, 11, 1)) -> DataFrame:
+    """Published scholarships still open on ``as_of``: deadline not passed, not expired."""
+    return open_posts(plan(spark, location), as_of)
+
+
 def approx_award_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Approximate deciles and quartiles of published award amounts (mergeable sketch)."""
     p = plan(spark, location)
