@@ -9,8 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (addresses, audits, hierarchy, learn, legacy, related, repair, reports, run, search,
-                    similarity, site, timeline)
+from .plans import (addresses, audits, hierarchy, learn, legacy, loading, related, repair, reports,
+                    run, search, similarity, site, timeline)
 from .sources import validate
 from .streaming import jobs as streams, latest
 
@@ -36,6 +36,7 @@ JOBS: dict[str, Job] = {
     "incremental_posts_merge": run.incremental_posts_merge_job,
     "incremental_taxonomy_merge": run.incremental_taxonomy_merge_job,
     "assign_post_addresses": addresses.assign_post_addresses,
+    "write_load_files": loading.write_load_files,
     "migrate_revisions": run.migrate_revisions,
     "rebuild_search_index": search.rebuild_search_index,
     "validate_sources": validate.validate_sources_job,
