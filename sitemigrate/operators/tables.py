@@ -44,9 +44,8 @@ def upsert(target: DataFrame, rows: DataFrame, keys: Sequence[str],
     When several incoming rows share a key, the first by ``order_by`` wins. Rows of a table
     have no order of arrival, so without ``order_by`` the largest row by its columns wins.
     """
-    rows = conform(rows, target.schema)
-    w = Window.partitionBy(*keys).orderBy(*(order_by or [F.desc(c) for c in target.columns]))
-    rows = rows.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
+    w = Window.partitionBy(*keys).orderBy(*(order_by or [F.desc(c) for c in rows.columns]))
+    rows = conform(rows.withColumn("_n", F.row_number().over(w)).where("_n = 1"), target.schema)
     return target.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
 
 

@@ -58,6 +58,17 @@ def test_upsert_replaces_by_key(spark):
     rows = spark.createDataFrame([(2, "B2", 2), (2, "B1", 1), (3, "c", 1)], "id bigint, v string, o int")
     got = sorted(tuple(r) for r in tables.upsert(target, rows, ["id"], [F.col("o")]).collect())
     assert got == [(1, "a"), (2, "B1"), (3, "c")]
+    got = sorted(tuple(r) for r in tables.upsert(target, rows.drop("o"), ["id"]).collect())
+    assert got == [(1, "a"), (2, "B2"), (3, "c")]
+
+
+def test_number_rows_leaves_no_gaps_over_many_partitions(spark):
+    values = [(i * i % 1009 - 400, f"v{i}") for i in range(500)] + [(None, "n"), (10 ** 15, "far")]
+    df = spark.createDataFrame(values, "k bigint, v string").repartition(7)
+    got = {r.v: r.id for r in keys.number_rows(df, "id", ["k", "v"], start=5).collect()}
+    ordered = sorted(values, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    assert got == {v: n for n, (_, v) in enumerate(ordered, 5)}
+    assert keys.number_rows(df.where("false"), "id", ["k"]).collect() == []
 
 
 def test_update_and_delete_leave_null_predicates_alone(spark):
