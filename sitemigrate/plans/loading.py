@@ -12,7 +12,7 @@ from .site import plan
 
 # What stands in a quoted text for characters that would end it or its line; backslash first.
 ESCAPES = (("\\", "\\\\"), ("'", "\\'"), ("\n", "\\n"), ("\r", "\\r"), ("\0", "\\0"))
-# The old site's database has no such column in these tables.
+# The new site's database has no such column in these tables.
 LEFT_OUT = {"terms": "taxonomy", "term_relationships": "taxonomy"}
 
 
