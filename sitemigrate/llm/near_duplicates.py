@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.graph import connected_components
 from ..session import materialize
-from . import exchange as ex
 from . import textarrays as ta
 
 CHUNKS, CHUNK_VALUES = 8, 5
@@ -95,42 +94,64 @@ def _sketch(docs: DataFrame, size: int) -> DataFrame:
         sketch, "doc_id long, text_hash long, n_shingles long, set long, keys array<long>")
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``set`` and its shingles for each wanted (doc_id, set)."""
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _full_texts(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``set`` and a text that has its shingles, for each wanted (doc_id, set).
+
+    A packed text takes about a third of the room of its shingles, so texts are what travels;
+    tasks that compare sets take the shingles from them anew.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.record_batches(batches):
             for _, texts in ta.chunked(batch.column("text")):
-                values, bounds = shingle_sets(texts, size)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_set_names(values, bounds)),
-                     pa.array([ex.squeeze(values[a:b]) for a, b in zip(bounds, bounds[1:])],
-                              pa.binary())], names=["set", "shingles"])
+                    [pa.array(_set_names(*shingle_sets(texts, size))),
+                     pa.array([pack_text(t) for t in texts], pa.binary())], names=["set", "packed"])
 
     own = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
-    return (own.mapInArrow(shingle, "set long, shingles binary")
+    return (own.mapInArrow(pack, "set long, packed binary")
             .join(wanted.select("set").distinct(), "set", "left_semi")
             .dropDuplicates(["set"]))
 
 
+def pack_text(text: bytes) -> bytes:
+    return len(text).to_bytes(8, "little") + pa.compress(text, "zstd", asbytes=True)
+
+
+def unpack_text(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
+def _sets_of(packed: pa.Array | pa.ChunkedArray, size: int) -> Iterator[np.ndarray]:
+    """The shingles of each packed text, from about half a megabyte of text at a time."""
+    part: list[bytes] = []
+    held = 0
+    for i, data in enumerate(packed, 1):
+        part.append(unpack_text(data.as_py()))
+        held += len(part[-1])
+        if i == len(packed) or held > ta.CHUNK_BYTES:
+            values, bounds = shingle_sets(part, size)
+            yield from (values[a:b] for a, b in zip(bounds, bounds[1:]))
+            part, held = [], 0
+
+
 def _similar(common: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return 100 * common >= percent * (a + b - common)
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.record_batches(batches):
             keep = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                left, right = ex.unsqueeze(left.as_py()), ex.unsqueeze(right.as_py())
+            for left, right in zip(*(_sets_of(batch.column(c), size) for c in ("left", "right"))):
                 both = np.sort(np.concatenate((left, right)))
                 common = np.count_nonzero(both[1:] == both[:-1])
                 keep.append(bool(_similar(common, len(left), len(right), percent)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c).filter(pa.array(keep)) for c in ("a", "b")], names=["a", "b"])
 
-    return (pairs.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("set").alias("b"), F.col("shingles").alias("right")), "b")
+    return (pairs.join(texts.select(F.col("set").alias("a"), F.col("packed").alias("left")), "a")
+            .join(texts.select(F.col("set").alias("b"), F.col("packed").alias("right")), "b")
             .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"))
 
 
@@ -161,7 +182,7 @@ def link_tile(groups: np.ndarray, sets: list[np.ndarray], percent: int
     return sorted(set(zip(groups[left].tolist(), groups[right].tolist())))
 
 
-def _link_rest(open_: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _link_rest(open_: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between the components that share a key, beyond those of the first step.
 
     ``open_`` has the sets (``set``, ``component``) of each key. In every key, the sets outside
@@ -186,12 +207,11 @@ def _link_rest(open_: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         groups = table.column("component").to_numpy()
-        links = link_tile(groups, [ex.unsqueeze(s.as_py()) for s in table.column("shingles")],
-                          percent)
+        links = link_tile(groups, list(_sets_of(table.column("packed"), size)), percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
                          "b": pa.array([b for _, b in links], pa.int64())})
 
-    return placed.join(sets, "set").groupBy("home", "i", "j").applyInArrow(
+    return placed.join(texts, "set").groupBy("home", "i", "j").applyInArrow(
         compare, "a long, b long")
 
 
@@ -207,27 +227,28 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.col("text").cast("string").alias("text"))
     rows = materialize(_sketch(docs, words), "near-sketches")
-    distinct = (rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set")
-                .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
-                     F.first("keys").alias("keys")))
-    keyed = materialize(distinct.select("set", "doc_id", "n", F.explode("keys").alias("key")),
-                        "near-keys")
-    shared = (keyed.groupBy("key").agg(F.min("set").alias("pivot"), F.count("*").alias("_n"))
+    distinct = materialize(
+        rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
+             F.first("keys").alias("keys")), "near-distinct")
+    keyed = distinct.select("set", F.explode("keys").alias("key"))
+    pivots = (keyed.groupBy("key").agg(F.min("set").alias("pivot"), F.count("*").alias("_n"))
               .where("_n > 1").drop("_n"))
-    shared = materialize(keyed.join(shared, "key"), "near-shared")
-    sets = materialize(_full_sets(docs, shared.select("doc_id", "set").distinct(), words),
-                       "near-sets")
-
-    sizes = shared.select(F.col("set").alias("pivot"), F.col("n").alias("_n")).distinct()
-    pairs = (shared.where("set <> pivot").select("pivot", "set", "n").distinct()
-             .join(sizes, "pivot")
+    shared = materialize(keyed.join(pivots, "key"), "near-shared")
+    sizes = materialize(distinct.select("set", "doc_id", "n")
+                        .join(shared.select("set").distinct(), "set", "left_semi"), "near-sizes")
+    texts = materialize(_full_texts(docs, sizes, words), "near-texts")
+
+    pairs = (shared.where("set <> pivot").select("pivot", "set").distinct()
+             .join(sizes.select("set", "n"), "set")
+             .join(sizes.select(F.col("set").alias("pivot"), F.col("n").alias("_n")), "pivot")
              .where(100 * F.least("n", "_n") >= percent * F.greatest("n", "_n"))
              .select(F.col("pivot").alias("a"), F.col("set").alias("b")))
-    links = _confirm(pairs, sets, percent)
+    links = _confirm(pairs, texts, words, percent)
     first = connected_components(links).select(F.col("node").alias("set"), "component")
     named = shared.select("key", "set").join(first, "set", "left").select(
         "key", "set", F.coalesce("component", "set").alias("component"))
-    second = connected_components(_link_rest(named, sets, percent)).select(
+    second = connected_components(_link_rest(named, texts, words, percent)).select(
         F.col("node").alias("component"), F.col("component").alias("_group"))
     groups = (distinct.select("set", "doc_id").join(first, "set", "left")
               .withColumn("component", F.coalesce("component", "set"))
