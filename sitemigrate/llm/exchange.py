@@ -128,10 +128,9 @@ def part_count(keys: int) -> int:
     return max(1, -(-keys // PART_KEYS))
 
 
-def send_keys(block: int, keys: np.ndarray, counts: np.ndarray, parts: int, bits: int = 64
-              ) -> pa.RecordBatch:
-    """Rows of KEYS for a block's distinct, ascending keys of so many bits."""
-    width = (1 << bits) // parts + 1
+def send_keys(block: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Rows of KEYS for a block's distinct, ascending keys."""
+    width = (1 << 64) // parts + 1
     edges = np.array([width * i for i in range(1, parts)], dtype=np.uint64)
     cuts = np.concatenate(([0], np.searchsorted(keys, edges), [len(keys)]))
     full = np.flatnonzero(np.diff(cuts))
@@ -139,18 +138,25 @@ def send_keys(block: int, keys: np.ndarray, counts: np.ndarray, parts: int, bits
     return pa.RecordBatch.from_pydict({
         "part": pa.array(full, pa.int64()), "block": pa.array([block] * len(full), pa.int64()),
         "keys": pa.array([squeeze(keys[a:b]) for a, b in runs], pa.binary()),
-        "counts": pa.array([counts[a:b].astype("<u4").tobytes() for a, b in runs], pa.binary())})
+        "counts": pa.array([planes(counts[a:b]) for a, b in runs], pa.binary())})
+
+
+def planes(numbers: np.ndarray) -> bytes:
+    """Whole numbers of 64 bits, byte plane by byte plane: the high planes are mostly zeros."""
+    return np.ascontiguousarray(numbers, dtype="<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unplanes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8")[:, 0]
 
 
 def squeeze(keys: np.ndarray) -> bytes:
-    """Ascending keys as their differences, byte plane by byte plane, which compress well."""
-    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Ascending keys as their differences, which compress well."""
+    return planes(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unsqueeze(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8")[:, 0], dtype=np.uint64)
+    return np.cumsum(unplanes(data), dtype=np.uint64)
 
 
 def places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,28 +175,26 @@ def add_up(keys: DataFrame, add: Callable[[np.ndarray, np.ndarray, np.ndarray],
     """Totals for every block's keys.
 
     ``add`` gets the group number, count and block number of each entry of a part, and returns
-    one or more unsigned 32-bit answers for each (entries x kinds). Each part also reports, in
+    one or more answers for each (entries x kinds), whole numbers below 2**53. Each part also reports, in
     one of its rows, how many distinct odd keys have a count and what these add up to.
     """
     def answer(table: pa.Table) -> pa.Table:
         ta.release_memory()
         part = table.column("part")[0].as_py()
         blocks = table.column("block").to_numpy()
-        sizes = [len(c.as_buffer()) // 4 for c in table.column("counts")]
-        counts = np.concatenate([np.frombuffer(c.as_py(), "<u4") for c in table.column("counts")])
+        sizes = [len(c.as_buffer()) // 8 for c in table.column("counts")]
+        counts = np.concatenate([unplanes(c.as_py()) for c in table.column("counts")])
         every = np.concatenate([unsqueeze(k.as_py()) for k in table.column("keys")])
         group = places(every)[1]
         odd = (every & np.uint64(1)).astype(bool)
         sums = np.bincount(group[odd], weights=counts[odd]) if odd.any() else np.zeros(1)
         rest = [0] * (len(blocks) - 1)
-        found = add(group, counts, np.repeat(blocks, sizes)).astype("<u4")
-        found = found.reshape(len(every), -1)
-        mark = np.array([found.shape[1] - 1], dtype="<u4").tobytes()
+        found = add(group, counts, np.repeat(blocks, sizes)).reshape(len(every), -1)
         ends = np.cumsum(sizes)
         return pa.table({
             "block": pa.array(blocks), "part": pa.array([part] * len(blocks), pa.int64()),
-            "totals": pa.array([mark + found[e - n:e].T.tobytes() for n, e in zip(sizes, ends)],
-                               pa.binary()),
+            "totals": pa.array([bytes([found.shape[1]]) + b"".join(map(planes, found[e - n:e].T))
+                                for n, e in zip(sizes, ends)], pa.binary()),
             "odd_keys": pa.array([int((sums > 0).sum()), *rest], pa.int64()),
             "odd_total": pa.array([int(sums.sum()), *rest], pa.int64())})
 
@@ -205,9 +209,11 @@ def sum_counts(group: np.ndarray, counts: np.ndarray, blocks: np.ndarray) -> np.
 def answers(table: pa.Table) -> np.ndarray:
     """A block's totals, in the order of the keys it sent: a column for each kind."""
     if not table.num_rows:
-        return np.zeros((0, 2), dtype=np.uint32)
+        return np.zeros((0, 2), dtype=np.uint64)
     order = np.argsort(table.column("part").to_numpy())
-    column = table.column("totals")
-    kinds = 1 + column[0].as_py()[0]
-    return np.concatenate([np.frombuffer(column[int(i)].as_py(), "<u4", offset=4)
-                           .reshape(kinds, -1).T for i in order])
+    found = []
+    for i in order:
+        data = table.column("totals")[int(i)].as_py()
+        kinds = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+        found.append(np.stack([unplanes(k) for k in kinds], axis=1))
+    return np.concatenate(found)

@@ -29,10 +29,6 @@ _STEPS, _OCTAVES = 4, 40
 _START = np.uint64(0x5851F42D4C957F2D)
 _END = np.uint64(0x14057B7EF767814F)
 
-
-# Bits of an n-gram's hash that are compared. Two of a billion n-grams share one with a chance
-# of a hundred-millionth each.
-KEY_BITS = 56
 # Marks the numbers of blocks that hold held-out documents.
 _APART = 1 << 62
 SCORES = ("doc_id long, learns boolean, n_tokens long, n_known long, train_tokens long, "
@@ -62,14 +58,14 @@ def grams(tokens: np.ndarray, bounds: np.ndarray, order: int) -> list[np.ndarray
         context = before if context is None else ta.join_hashes(before, context)
         keys.append(ta.join_hashes(context, tokens + np.uint64(back)))
     # Only the keys of single words are odd, which lets their distinct number be counted.
-    one, shift = np.uint64(1), np.uint64(64 - KEY_BITS)
-    return [(keys[0] >> shift) | one, *((k >> shift) & ~one for k in keys[1:])]
+    one = np.uint64(1)
+    return [keys[0] | one, *(k & ~one for k in keys[1:])]
 
 
 def number_keys(columns: list[np.ndarray], n_texts: int
                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys, the place of each n-gram among them, and that of each text's start."""
-    starts = np.full(n_texts, (_START >> np.uint64(64 - KEY_BITS)) & ~np.uint64(1))
+    starts = np.full(n_texts, _START & ~np.uint64(1))
     keys, place = ex.places(np.concatenate([*columns, starts]))
     n = len(place) - n_texts
     return keys, place[:n].reshape(len(columns), -1), place[n:]
@@ -153,9 +149,13 @@ def _uncell(cells: np.ndarray) -> np.ndarray:
 
 
 def _held_apart(group: np.ndarray, counts: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-    """Count of each key in all training texts, and in the held-out ones."""
-    apart = np.where(blocks & _APART, counts, 0)
-    return np.stack([np.bincount(group, weights=c)[group] for c in (counts, apart)], axis=1)
+    """Count of each key in all training texts, and in the held-out ones.
+
+    Only blocks of held-out texts are told the second; others get zeros, which take no room.
+    """
+    held = (blocks & _APART) != 0
+    apart = np.bincount(group, weights=np.where(held, counts, 0))[group]
+    return np.stack([np.bincount(group, weights=counts)[group], np.where(held, apart, 0)], axis=1)
 
 
 def score_texts(docs: DataFrame, learns: Column, order: int = ORDER) -> DataFrame:
@@ -164,7 +164,8 @@ def score_texts(docs: DataFrame, learns: Column, order: int = ORDER) -> DataFram
     Returns ``doc_id``, ``learns``, ``n_tokens`` (words and the end), ``n_known`` (tokens seen
     in training), ``train_tokens``, ``base_score`` (log10 probability under add-one
     unigrams) and ``score`` (that under the model). A null text is empty. Repeated rows count
-    each. If nothing is learned from, every token has the uniform probability.
+    each. If nothing is learned from, every token has the uniform probability. If too few texts
+    are learned from for any to be held out, all estimates weigh the same.
     """
     held = learns & (F.pmod(F.xxhash64(F.lit("held"), "doc_id"), F.lit(HELD_OUT)) == 0)
     blocks = ex.write_blocks(docs, learns, held)
@@ -184,7 +185,7 @@ def score_texts(docs: DataFrame, learns: Column, order: int = ORDER) -> DataFram
                 counts = np.bincount(starts, weights=block.flags, minlength=len(keys))
                 for own in place:
                     counts += np.bincount(own, weights=learned, minlength=len(keys))
-                yield ex.send_keys(block.number, keys, counts, parts, KEY_BITS)
+                yield ex.send_keys(block.number, keys, counts, parts)
 
     totals = materialize(ex.add_up(blocks.mapInArrow(send, ex.KEYS), _held_apart), "gram-totals")
 
@@ -198,6 +199,8 @@ def score_texts(docs: DataFrame, learns: Column, order: int = ORDER) -> DataFram
                 .groupBy(*(c for c in cells if c != "n")).agg(F.sum("n").alias("n"))
                 .select(cells).toPandas().to_numpy(dtype=float))
     weights = learn_weights(np.column_stack((gathered[:, :2], _uncell(gathered[:, 2:]))))
+    if not weights and n_train:
+        weights = {0: np.full(order + 1, 1 / (order + 1))}
     return _with_totals(blocks, totals, _scores(order, n_train, n_words, weights), SCORES)
 
 
