@@ -7,15 +7,38 @@ digit is split off as well, which makes far fewer distinct words.
 
 from __future__ import annotations
 
-import re
 from array import array
+from itertools import chain, repeat
 
 import numpy as np
 
+from . import textarrays as ta
+
 # Words whose ids a worker remembers. Beyond that it starts afresh.
 MAX_WORDS = 600_000
 
-_TRAILING_MARK = re.compile(rb"(?<=[0-9A-Za-z])([.,;:!?])(?=[\x09-\x0D\x20]|\Z)")
+_MARK = np.zeros(256, dtype=bool)
+_MARK[list(b".,;:!?")] = True
+_PLAIN = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
+
+
+def _words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct words of some texts, the place of each word among them, and each text's bounds."""
+    # Special tokens are written with <| and keep their case.
+    data, offsets = ta.joined([t if b"<|" in t else t.lower() for t in texts])
+    starts, ends = ta.word_spans(data)
+    marked = np.flatnonzero(_MARK[data[ends - 1]] & _PLAIN[data[ends - 2]] & (ends - starts > 1))
+    marks = ends[marked] - 1
+    starts, ends = np.insert(starts, marked + 1, marks), np.insert(ends, marked, marks)
+    hashes = ta.RollingHash(data).spans(starts, ends)
+    order = np.argsort(hashes)
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = hashes[order[1:]] != hashes[order[:-1]]
+    place = np.empty(len(order), dtype=np.int64)
+    place[order] = np.cumsum(new) - 1
+    first, raw = order[new], data.tobytes()
+    words = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+    return words, place, np.searchsorted(starts, offsets)
 
 
 class WordEncoder:
@@ -33,34 +56,31 @@ class WordEncoder:
         self._ids, self._starts = array("I"), array("q", [0])
 
     def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        for word, found in zip(words, self._tokenizer.encode_batch_fast(
-                texts, add_special_tokens=False)):
-            self._number[word] = len(self._starts) - 1
-            self._ids.extend(found.ids)
-            self._starts.append(len(self._ids))
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(
+            [w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
+        self._number.update(zip(words, range(len(self._number), len(self._number) + len(words))))
+        ends = self._starts[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        self._starts.frombytes(ends.tobytes())
+        self._ids.extend(chain.from_iterable(found))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the bounds of each text's ids."""
-        words: list[bytes] = []
-        ends = [0]
-        for text in texts:
-            # Special tokens are written with <| and keep their case.
-            words += _TRAILING_MARK.sub(rb" \1", text if b"<|" in text else text.lower()).split()
-            ends.append(len(words))
+        words, place, bounds = _words(texts)
         if len(self._number) > self._max_words:
             self._forget()
-        new = set(words).difference(self._number)
-        if new:
-            self._learn(sorted(new))
-        number = np.fromiter(map(self._number.__getitem__, words), dtype=np.int64,
-                             count=len(words))
-        starts = np.array(self._starts, dtype=np.int64)
-        ids = np.array(self._ids, dtype=np.uint32)
-        sizes = np.diff(starts)[number]
+        number = np.fromiter(map(self._number.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            number[new] = len(self._number) + np.arange(len(new))
+            self._learn([words[i] for i in new.tolist()])
+        number = number[place]
+        starts = np.frombuffer(self._starts, dtype=np.int64)
+        ids = np.frombuffer(self._ids, dtype=np.uint32) if self._ids else np.zeros(0, np.uint32)
+        begins = starts[number]
+        sizes = starts[number + 1] - begins
         after = np.concatenate(([0], np.cumsum(sizes)))
-        places = np.repeat(starts[number] - after[:-1], sizes) + np.arange(after[-1])
-        return ids[places], after[ends]
+        places = np.repeat(begins - after[:-1], sizes) + np.arange(after[-1])
+        return ids[places], after[bounds]
 
 
 _encoders: dict[str, WordEncoder] = {}
