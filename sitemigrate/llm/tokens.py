@@ -7,6 +7,7 @@ digit is split off as well, which makes far fewer distinct words.
 
 from __future__ import annotations
 
+import os
 from array import array
 from itertools import chain, repeat
 
@@ -87,7 +88,8 @@ _encoders: dict[str, WordEncoder] = {}
 
 
 def encoder(tokenizer_file: str) -> WordEncoder:
-    """This worker's encoder for a tokenizer file."""
+    """This worker's encoder for a tokenizer file. It keeps to one thread, as a task has one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if tokenizer_file not in _encoders:
         _encoders[tokenizer_file] = WordEncoder(tokenizer_file)
     return _encoders[tokenizer_file]
