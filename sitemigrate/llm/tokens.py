@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 
@@ -23,8 +23,9 @@ _MARK[list(b".,;:!?")] = True
 _PLAIN = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
 
 
-def _words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Distinct words of some texts, the place of each word among them, and each text's bounds."""
+def _words(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of some texts: the joined texts, where each word starts and ends, its hash, and the
+    first word of each text."""
     # Special tokens are written with <| and keep their case.
     data, offsets = ta.joined([t if b"<|" in t else t.lower() for t in texts])
     starts, ends = ta.word_spans(data)
@@ -32,18 +33,14 @@ def _words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     marks = ends[marked] - 1
     starts, ends = np.insert(starts, marked + 1, marks), np.insert(ends, marked, marks)
     hashes = ta.RollingHash(data).spans(starts, ends)
-    order = np.argsort(hashes)
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = hashes[order[1:]] != hashes[order[:-1]]
-    place = np.empty(len(order), dtype=np.int64)
-    place[order] = np.cumsum(new) - 1
-    first, raw = order[new], data.tobytes()
-    words = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-    return words, place, np.searchsorted(starts, offsets)
+    return data.tobytes(), starts, ends, hashes, np.searchsorted(starts, offsets)
 
 
 class WordEncoder:
-    """Token ids of texts under a tokenizer that drops white space and lower-cases letters."""
+    """Token ids of texts under a tokenizer that drops white space and lower-cases letters.
+
+    Words already encoded are found by their 64-bit hashes, kept in order.
+    """
 
     def __init__(self, tokenizer_file: str, max_words: int = MAX_WORDS):
         from tokenizers import Tokenizer
@@ -53,28 +50,39 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._number: dict[bytes, int] = {}
+        self._hashes, self._number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self._ids, self._starts = array("I"), array("q", [0])
 
     def _learn(self, words: list[bytes]) -> None:
         found = [e.ids for e in self._tokenizer.encode_batch_fast(
             [w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
-        self._number.update(zip(words, range(len(self._number), len(self._number) + len(words))))
         ends = self._starts[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
         self._starts.frombytes(ends.tobytes())
         self._ids.extend(chain.from_iterable(found))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the bounds of each text's ids."""
-        words, place, bounds = _words(texts)
-        if len(self._number) > self._max_words:
+        text, word_starts, word_ends, hashes, bounds = _words(texts)
+        if len(self._hashes) > self._max_words:
             self._forget()
-        number = np.fromiter(map(self._number.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(number < 0)
-        if len(new):
-            number[new] = len(self._number) + np.arange(len(new))
-            self._learn([words[i] for i in new.tolist()])
-        number = number[place]
+        order = np.argsort(hashes)
+        ordered = hashes[order]
+        first = np.ones(len(order), dtype=bool)
+        first[1:] = ordered[1:] != ordered[:-1]
+        distinct, own = ordered[first], order[first]
+        at = np.searchsorted(self._hashes, distinct)
+        new = np.ones(len(distinct), dtype=bool)
+        inside = at < len(self._hashes)
+        new[inside] = self._hashes[at[inside]] != distinct[inside]
+        if new.any():
+            self._learn([text[a:b] for a, b in zip(word_starts[own[new]].tolist(),
+                                                   word_ends[own[new]].tolist())])
+            numbers = len(self._number) + np.arange(np.count_nonzero(new))
+            self._number = np.insert(self._number, at[new], numbers)
+            self._hashes = np.insert(self._hashes, at[new], distinct[new])
+            at = np.searchsorted(self._hashes, distinct)
+        number = np.empty(len(order), dtype=np.int64)
+        number[order] = self._number[at][np.cumsum(first) - 1]
         starts = np.frombuffer(self._starts, dtype=np.int64)
         ids = np.frombuffer(self._ids, dtype=np.uint32) if self._ids else np.zeros(0, np.uint32)
         begins = starts[number]
