@@ -111,8 +111,9 @@ def mix_sources(docs: DataFrame, sources: Column, weights: Sequence[float], shar
 
     Adds ``_size`` (words of the text), ``_sources``, ``_source_sizes`` and ``_targets``
     (arrays in the order of the document's sources) and ``_copies`` (times the document is
-    taken, 0 to ``repeats``). Rows with one id share their place in the order, so repeated
-    rows are taken alike. An empty table gives an empty result.
+    taken, 0 to ``repeats``). Columns that already have one of these names are replaced. Rows
+    with one id share their place in the order, so repeated rows are taken alike. An empty
+    table gives an empty result.
     """
     keys = F.array_sort(F.array_distinct(F.transform(
         F.when(F.size(sources) > 0, sources).otherwise(F.array(F.lit(None).cast("string"))),
@@ -147,12 +148,16 @@ def mix_sources(docs: DataFrame, sources: Column, weights: Sequence[float], shar
     plan = materialize(_with_cut(sized, plan), "mix-plan")
 
     at = F.xxhash64(F.lit(seed), F.col(id_col).cast("string"))
-    cell = F.shiftrightunsigned(at, 64 - _CELL_BITS)
-    extra = (cell < F.col("_cell")) | ((cell == F.col("_cell")) & (at <= F.col("_cut")))
+    cell = F.shiftrightunsigned("_at", 64 - _CELL_BITS)
+    extra = (cell < F.col("_cell")) | ((cell == F.col("_cell")) & (F.col("_at") <= F.col("_cut")))
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    return (docs.select(*(docs[c] for c in docs.columns), keys.alias("_sources"))
+    added = ("_size", "_sources", "_source_sizes", "_targets", "_copies")
+    # In a struct, the columns of docs can't be taken for those of the plan.
+    row = F.struct(*(docs[c] for c in docs.columns if c not in added))
+    return (docs.select(row.alias("_row"), keys.alias("_sources"), size.alias("_size"),
+                        at.alias("_at"))
             .join(F.broadcast(plan), "_sources")
-            .select(*docs.columns, size.alias("_size"), "_sources", "_source_sizes", "_targets",
+            .select("_row.*", "_size", "_sources", "_source_sizes", "_targets",
                     F.least(F.col("_whole") + F.when(extra, 1).otherwise(0), F.lit(repeats))
                     .alias("_copies")))
 

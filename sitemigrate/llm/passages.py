@@ -119,8 +119,13 @@ def mark_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     shorter item. Adds ``_n_words``, ``_n_hit`` (words inside any phrase), ``_items`` (ids of
     the items found, sorted as strings) and ``_cut``, the text without those passages.
     Null and empty texts have no words; null item ids count as ``null``; items repeated under
-    one id count once. Without items nothing is hit.
+    one id count once. Without items nothing is hit. Columns that already have one of these
+    names are replaced.
     """
+    docs = docs.drop("_n_words", "_n_hit", "_items", "_cut")
+    source = "_text"
+    while source in docs.columns:
+        source = f"_{source}"
     rows = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("i"),
                         F.col("text").cast("string").alias("t")).where("t IS NOT NULL")
     held = rows.agg(F.sum(F.octet_length("t"))).first()[0] or 0
@@ -132,7 +137,7 @@ def mark_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.record_batches(batches):
-            for first, texts in ta.chunked(batch.column("_text"), SHARD_BYTES):
+            for first, texts in ta.chunked(batch.column(source), SHARD_BYTES):
                 bounds, hit, found = find_in_shard(texts, phrases.value)
                 own = batch.slice(first, len(texts))
                 counts = np.diff(np.concatenate(([0], np.cumsum(hit)))[bounds])
@@ -147,7 +152,7 @@ def mark_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
 
     schema = T.StructType([*docs.schema, *T._parse_datatype_string(
         "_n_words long, _n_hit long, _items array<string>, _cut string")])
-    marked = docs.withColumn("_text", F.col("text").cast("string")).mapInArrow(search, schema)
+    marked = docs.withColumn(source, F.col("text").cast("string")).mapInArrow(search, schema)
     return marked.withColumn("_cut", F.coalesce("_cut", F.col("text").cast("string")))
 
 

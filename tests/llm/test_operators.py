@@ -224,6 +224,26 @@ def test_token_scan_stitches_files_and_blocks(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_token_scan_of_an_empty_folder(spark, tmp_path):
+    assert tokenscan.token_counts(spark, str(tmp_path), 9).count() == 0
+
+
+def test_columns_with_names_of_their_own(spark):
+    names = ["_text", "_size", "_sources", "_cell", "_cut", "_rest", "_at", "_row", "_items"]
+    plain = frame(spark, ODD)
+    odd = plain.select("*", *(plain["text"].alias(n) for n in names))
+    items = spark.createDataFrame([(1, "the cat sat on")], "item_id long, text string")
+    for run, added in (
+            (lambda d: passages.mark_passages(d, items, 4), ["_n_hit", "_items", "_cut"]),
+            (lambda d: mixing.mix_sources(d, _source_list(), (5, 2, 1), 1.5),
+             ["_size", "_sources", "_copies"])):
+        got = run(odd)
+        assert len(set(got.columns)) == len(got.columns)
+        assert {"_text", "_rest", "_at", "_row"} <= set(got.columns)
+        want = Counter(map(str, run(plain).select("doc_id", *added).collect()))
+        assert Counter(map(str, got.select("doc_id", *added).collect())) == want
+
+
 def test_mix_meets_targets(spark):
     assert mixing.share_out([10, 10, 0], [5, 1, 1], 30, 2) == [20, 10, 0]
     both, one = frozenset((0, 1)), frozenset((0,))
