@@ -18,7 +18,7 @@ from ..plans import posts as posts_plan
 from ..plans import taxonomy
 from ..plans.audits import _latest_code_rows
 from ..plans.site import SitePlan
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 from ..sources.publish import TargetStore
 from ..sources.schemas import SOURCE_SCHEMAS, TARGET_SCHEMAS
 from .runner import run_item_stream
@@ -35,8 +35,10 @@ LINK_ROWS = "object_id bigint, kind string, tid bigint, label string"
 
 
 def _touched_ids(src, touched: DataFrame) -> DataFrame:
+    """Ids of the touched items that are posts, written once: each derived table joins them."""
     nodes = src.node.join(touched, "nid", "left_semi")
-    return posts_plan.post_ids(nodes, src.node_revisions, MigrationConfig())
+    return materialize(posts_plan.post_ids(nodes, src.node_revisions, MigrationConfig()),
+                       "touched-posts")
 
 
 def stream_posts_upsert(spark: SparkSession, location: str, state_dir: str | None = None,

@@ -4,7 +4,7 @@ All listed tables are read as one stream (each row carried as JSON with its tabl
 so micro-batches are applied in order. For every batch the runner appends the new rows to
 the accumulated tables, works out which items the rows touch, recomputes the derived rows
 of just those items with the batch plans, and appends them to the change log with the
-batch's epoch; an item whose derived rows vanish gets a deletion marker.
+batch's epoch, with a marker for each of them, so that an item's older rows end there.
 """
 
 from __future__ import annotations
@@ -112,13 +112,15 @@ def run_item_stream(spark: SparkSession, location: str, state_dir: str, names: S
 
 
 def _with_deletions(rows: DataFrame, touched: DataFrame, schema: str, epoch: int) -> DataFrame:
-    cols = [f.name for f in struct(schema).fields]
-    live = rows.select(*cols, "_key").withColumn("_live", F.lit(True))
-    gone = (touched.select(F.col("nid").alias("_key"))
-            .join(live.select("_key"), "_key", "left_anti"))
-    blanks = gone.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct(schema).fields],
-                         "_key", F.lit(False).alias("_live"))
-    return live.unionByName(blanks).withColumn("_epoch", F.lit(epoch).cast("bigint"))
+    """The derived rows, and for every touched item a marker that ends its older rows.
+
+    The marker is written whether or not the item still has rows, so they are derived once.
+    """
+    fields = struct(schema).fields
+    live = rows.select(*[f.name for f in fields], "_key", F.lit(True).alias("_live"))
+    ends = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields],
+                          F.col("nid").alias("_key"), F.lit(False).alias("_live"))
+    return live.unionByName(ends).withColumn("_epoch", F.lit(epoch).cast("bigint"))
 
 
 class _PendingSources(AccumulatedSources):
