@@ -133,7 +133,8 @@ def _current_links(state: StreamState, cfg: MigrationConfig) -> tuple[DataFrame,
     class_labels = rows.where(F.col("kind") == "class").select(F.col("object_id").alias("post_id"), "label")
     major_labels = rows.where(F.col("kind") == "major").select(F.col("object_id").alias("post_id"), "label")
     added = taxonomy.new_terms(state.spark, sources, class_labels, major_labels, cfg)
-    tax = taxonomy.taxonomy_rows(src.term_data, src.term_hierarchy, sources, added)
+    tax = materialize(taxonomy.taxonomy_rows(src.term_data, src.term_hierarchy, sources, added),
+                      "taxonomy-rows")
     named = tax.select("term_taxonomy_id", "term_id", "taxonomy", "name")
     cat = (rows.where(F.col("kind") == "category")
            .join(named.where(F.col("taxonomy") == cfg.category_taxonomy)

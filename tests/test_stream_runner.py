@@ -1,9 +1,12 @@
-"""Streamed rows are derived once in a batch."""
+"""Streamed rows are derived once in a batch, and the terms of a result are numbered once."""
 
 from __future__ import annotations
 
+import tempfile
+
 from sitemigrate.sources.tables import Sources
 from sitemigrate.streaming import jobs, runner
+from sitemigrate.streaming.jobs import stream_facet_counts
 
 from .sites import GOLDEN, write_site
 
@@ -30,3 +33,10 @@ def test_ids_of_touched_posts_are_read_back_not_derived_again(spark):
     ids = jobs._touched_ids(Sources(spark, source), touched)
     assert [r.id for r in ids.collect()] == [1]
     assert "Join" not in ids._jdf.queryExecution().analyzed().toString()
+
+
+def test_facet_counts_read_numbered_terms(spark):
+    found = stream_facet_counts(spark, write_site(spark, GOLDEN), tempfile.mkdtemp(prefix="state-"))
+    assert {(r.name, r.published) for r in found.collect() if r.taxonomy == "category"} == {
+        ("Law (JD)", 1), ("Arts & Sciences", 0)}
+    assert "Window" not in found._jdf.queryExecution().analyzed().toString()
