@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import tempfile
 
+import pandas as pd
+
 from sitemigrate.plans.legacy import latest_revision
 from sitemigrate.sources.schemas import SOURCE_SCHEMAS
-from sitemigrate.streaming.latest import stream_latest_revision
+from sitemigrate.streaming.latest import newest_only, stream_latest_revision
 
 from .conftest import odd_dir
 
@@ -33,3 +35,21 @@ def test_late_rows_and_restarts(spark):
         assert rows_of(found) == rows_of(latest_revision(spark, source))
         plans.add(found._jdf.queryExecution().analyzed().treeString().count("\n"))
     assert len(plans) == 1
+
+
+def test_one_call_handles_many_items():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, columns = State(), ["nid", "vid"]
+    handle = newest_only("nid", "vid", columns)
+
+    def passed(*rows):
+        parts = iter([pd.DataFrame(list(rows), columns=columns)])
+        return [tuple(r) for part in handle((0,), parts, state) for r in part.to_numpy().tolist()]
+
+    assert passed((1, 5), (2, 3), (1, 4), (2, 3)) == [(1, 5), (2, 3), (2, 3)]
+    assert passed((2, 2), (1, 5), (3, 1), (2, 4)) == [(1, 5), (3, 1), (2, 4)]
