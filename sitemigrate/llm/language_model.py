@@ -119,6 +119,23 @@ def learn_weights(cells: np.ndarray, rounds: int = 60) -> dict[int, np.ndarray]:
     return weights
 
 
+def gathered_weights(cells: DataFrame) -> dict[int, np.ndarray]:
+    """Mixture weights of each bucket, from rows of a bucket, a number of tokens and their cells.
+
+    Each bucket is learned in a task. The grid of estimates bounds its rows, and only its
+    weights leave the task.
+    """
+    def learn(table: pa.Table) -> pa.Table:
+        rows = np.column_stack([c.to_numpy() for c in table.columns]).astype(float)
+        found = learn_weights(np.column_stack((rows[:, :2], _uncell(rows[:, 2:]))))
+        return pa.table({"bucket": pa.array(list(found), pa.int64()),
+                         "weights": pa.array([w.tolist() for w in found.values()],
+                                             pa.list_(pa.float64()))})
+
+    learned = cells.groupBy("bucket").applyInArrow(learn, "bucket long, weights array<double>")
+    return {r.bucket: np.array(r.weights) for r in learned.collect()}
+
+
 def weights_of(buckets: np.ndarray, weights: dict[int, np.ndarray], order: int) -> np.ndarray:
     """Mixture weights of each bucket (buckets x estimates).
 
@@ -197,8 +214,8 @@ def score_texts(docs: DataFrame, learns: Column, order: int = ORDER) -> DataFram
     gathered = (_with_totals(blocks.where("apart"), apart, _held_out_cells(order, n_train, n_words),
                              ", ".join(f"{c} long" for c in cells))
                 .groupBy(*(c for c in cells if c != "n")).agg(F.sum("n").alias("n"))
-                .select(cells).toPandas().to_numpy(dtype=float))
-    weights = learn_weights(np.column_stack((gathered[:, :2], _uncell(gathered[:, 2:]))))
+                .select(cells))
+    weights = gathered_weights(gathered)
     if not weights and n_train:
         weights = {0: np.full(order + 1, 1 / (order + 1))}
     return _with_totals(blocks, totals, _scores(order, n_train, n_words, weights), SCORES)

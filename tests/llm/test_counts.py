@@ -23,3 +23,15 @@ def test_few_texts_still_use_their_counts(spark):
         # Three distinct tokens, the end included, share the uniform probability with unseen ones.
         assert row.score > row.n_tokens * np.log10(1 / 4)
         assert row.score > row.base_score
+
+
+def test_weights_learned_in_tasks_equal_those_learned_at_once(spark):
+    rng = np.random.default_rng(3)
+    rows = np.column_stack((rng.integers(0, 5, 200), rng.integers(1, 9, 200), rng.integers(0, 162, (200, 4))))
+    cells = spark.createDataFrame(rows.tolist(), "bucket long, n long, e0 long, e1 long, e2 long, e3 long")
+    found = language_model.gathered_weights(cells)
+    wanted = language_model.learn_weights(
+        np.column_stack((rows[:, :2], language_model._uncell(rows[:, 2:]))))
+    assert found.keys() == wanted.keys()
+    for bucket, weights in wanted.items():
+        np.testing.assert_allclose(found[bucket], weights, rtol=1e-9)
