@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..session import materialize
 from .site import plan
 
 SHINGLE_WORDS = 5
@@ -42,23 +43,20 @@ def signatures(sets: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -
 
 def near_duplicates(posts: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Pairs (post_a < post_b) of bodies with Jaccard similarity at least ``threshold``."""
-    sets = shingle_sets(posts).persist()
-    buckets = signatures(sets)
+    sets = materialize(shingle_sets(posts), "post-shingles")
+    # Signatures cost far more than what follows, and both sides of the join need them.
+    buckets = materialize(signatures(sets), "post-buckets")
     left = buckets.withColumnRenamed("post_id", "post_a")
     right = buckets.withColumnRenamed("post_id", "post_b")
     candidates = (left.join(right, ["band", "bucket"]).where(F.col("post_a") < F.col("post_b"))
                   .select("post_a", "post_b").distinct())
-    flat = sets.select("post_id", F.explode("shingles").alias("s"))
-    sizes = sets.select("post_id", F.size("shingles").alias("n"))
-    shared = (candidates.join(flat.withColumnRenamed("post_id", "post_a"), "post_a")
-              .join(flat.withColumnRenamed("post_id", "post_b"), ["post_b", "s"], "left_semi")
-              .groupBy("post_a", "post_b").agg(F.count("*").alias("inter")))
-    scored = (candidates.join(shared, ["post_a", "post_b"], "left")
-              .join(sizes.select(F.col("post_id").alias("post_a"), F.col("n").alias("na")), "post_a")
-              .join(sizes.select(F.col("post_id").alias("post_b"), F.col("n").alias("nb")), "post_b")
-              .withColumn("inter", F.coalesce("inter", F.lit(0)))
+    shared = F.size(F.array_intersect("a", "b"))
+    scored = (candidates
+              .join(sets.select(F.col("post_id").alias("post_a"), F.col("shingles").alias("a")), "post_a")
+              .join(sets.select(F.col("post_id").alias("post_b"), F.col("shingles").alias("b")), "post_b")
+              .select("post_a", "post_b", shared.alias("inter"), (F.size("a") + F.size("b")).alias("both"))
               .select("post_a", "post_b",
-                      (F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter"))).alias("similarity")))
+                      (F.col("inter") / (F.col("both") - F.col("inter"))).alias("similarity")))
     return scored.where(F.col("similarity") >= threshold)
 
 

@@ -109,3 +109,15 @@ def test_topic_clusters_cover_every_post_with_words(spark, location, k):
     with_words = learn.post_words(p).select("post_id").distinct()
     assert got.select("post_id").distinct().count() == with_words.count() == got.count()
     assert got.select("topic").distinct().count() <= k
+
+
+def test_near_duplicates_hash_each_body_once(spark):
+    """Copies and near copies are found, and the comparison starts from written signatures."""
+    words = [f"w{i}" for i in range(60)]
+    bodies = {1: words, 2: words, 3: [*words[:59], "other"], 4: words[:4], 5: [f"x{w}" for w in words]}
+    posts = spark.createDataFrame([(i, f"<p>{' '.join(w)}</p>") for i, w in bodies.items()],
+                                  "id long, post_content string")
+    found = similarity.near_duplicates(posts)
+    assert {(r.post_a, r.post_b): r.similarity for r in found.collect()} == {
+        (1, 2): 1.0, (1, 3): 55 / 57, (2, 3): 55 / 57}
+    assert "xxhash64" not in found._jdf.queryExecution().optimizedPlan().toString()
