@@ -81,11 +81,14 @@ def find_runs(texts: list[bytes], window: int) -> Runs:
 
 
 def _digits(block: ex.Block, window: int) -> list[np.ndarray]:
-    """Leads and strings of all runs of a block, piece by piece."""
+    """Leads and strings of all runs of a block, piece by piece.
+
+    Leads are the smallest of many hashes, so they are mixed anew to spread over the key range.
+    """
     digits = []
     for texts in block.pieces():
         found = find_runs(texts, window)
-        digits += [found.leads, ~found.strings]
+        digits += [ta.mix(found.leads), ~found.strings]
     return digits
 
 

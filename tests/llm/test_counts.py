@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from sitemigrate.llm import exchange, language_model
+from sitemigrate.llm import exchange, language_model, repeats
 
 
 def test_totals_beyond_32_bits_are_exact(spark):
@@ -35,3 +35,13 @@ def test_weights_learned_in_tasks_equal_those_learned_at_once(spark):
     assert found.keys() == wanted.keys()
     for bucket, weights in wanted.items():
         np.testing.assert_allclose(found[bucket], weights, rtol=1e-9)
+
+
+def test_keys_of_repeats_spread_over_all_parts():
+    """No part of the key range, and so no task, gets much more than its share of the keys."""
+    rng = np.random.default_rng(11)
+    texts = [rng.integers(97, 123, 4000, dtype=np.uint8).tobytes() for _ in range(50)]
+    block = exchange.Block(1, np.arange(50), np.zeros(50, dtype=np.uint8), texts)
+    keys = np.concatenate(repeats._digits(block, 200))
+    share = np.bincount((keys >> np.uint64(60)).astype(int), minlength=16) / len(keys)
+    assert share.max() < 2 / 16
