@@ -52,6 +52,19 @@ def hash_text(text: str) -> int:
     return int(ta.RollingHash(data).spans(np.array([0]), np.array([len(data)]))[0])
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """Places of whole numbers from 0 in ascending order, equal ones as they stand.
+
+    Sorting each number together with its place is several times as fast as a stable argsort.
+    """
+    bits = len(values).bit_length()
+    if not len(values) or int(values.max()) >> (63 - bits):
+        return np.argsort(values, kind="stable")
+    both = (values.astype(np.int64) << bits) | np.arange(len(values))
+    both.sort()
+    return both & ((1 << bits) - 1)
+
+
 class ShardWriter:
     """Collects words and packs them into shards that together count every phrase once."""
 
@@ -90,8 +103,9 @@ class ShardWriter:
         words |= np.uint64(1)
         for lang, n in zip(langs, np.bincount(text_of, minlength=len(texts)).tolist()):
             self.counts[lang] = self.counts.get(lang, 0) + n
-        distinct, first = np.unique(words, return_index=True)
-        for word, i in zip(distinct.tolist(), first.tolist()):
+        order = np.argsort(words)
+        some = order[np.diff(words[order], prepend=np.uint64(0)) != 0]
+        for word, i in zip(words[some].tolist(), some.tolist()):
             if word not in self.found:
                 self.found[word] = (data[starts[i]:ends[i]].tobytes(), langs[text_of[i]])
         ended = np.concatenate(([0], np.cumsum(PIECE_END[data])))
@@ -163,12 +177,14 @@ class PhraseIndex:
         size = int(text.max()) + 1
         # Rows in the order of the next four words, by two rounds of doubling.
         pairs = text * size + np.roll(text, -1)
-        rank = ex.places(pairs.view(np.uint64))[1].astype(np.int64)
-        self.order = np.argsort(rank * (int(rank.max()) + 1) + np.roll(rank, -2), kind="stable")
+        by_pair = stable_order(pairs)
+        rank = np.empty(len(text), dtype=np.int64)
+        rank[by_pair] = np.cumsum(np.diff(pairs[by_pair], prepend=-1) != 0) - 1
+        self.order = stable_order(rank * (int(rank.max()) + 1) + np.roll(rank, -2))
         self.context = context
         before = text[self.order - 1]
         # The row of the suffix without its first word, for each row.
-        self.next = np.argsort(before, kind="stable")
+        self.next = stable_order(before)
         first = text[self.order]
         new = np.ones(len(text), dtype=bool)
         new[1:] = first[1:] != first[:-1]
@@ -243,7 +259,7 @@ class Shard:
         keys, counts = (np.concatenate(x) for x in zip(*(
             (self.hashes[k][self.alive[k]] >> np.uint64(64 - HASH_BITS),
              self.index.counts(k)[self.alive[k]]) for k in levels)))
-        order = np.argsort(keys, kind="stable")
+        order = stable_order(keys)
         return keys[order], counts[order], order
 
     def _mark(self, levels: tuple[int, int], marks: np.ndarray) -> None:

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from sitemigrate.llm import phrases
@@ -80,3 +81,10 @@ def test_long_texts_are_cut_without_losing_phrases(monkeypatch):
         words = piece.split()
         want.update(" ".join(words[i:i + k]) for k in range(1, 5) for i in range(len(words) - k + 1))
     assert found == want
+
+
+@pytest.mark.parametrize("high", [5, 1 << 40, 1 << 62])
+def test_stable_order_keeps_equal_numbers_in_place(high):
+    values = np.random.default_rng(4).integers(0, 6, 1000) * (high // 5)
+    assert phrases.stable_order(values).tolist() == np.argsort(values, kind="stable").tolist()
+    assert phrases.stable_order(values[:0]).tolist() == []
