@@ -24,8 +24,9 @@ from . import textarrays as ta
 
 CHUNKS, CHUNK_VALUES = 8, 5
 VALUE_BITS = 16
-# Documents compared at once in the second step.
+# Documents compared at once in the second step, and rows of their matrix worked on at once.
 TILE = 1500
+STRIP = 128
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, size=CHUNKS * CHUNK_VALUES,
                                            dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -159,7 +160,8 @@ def link_tile(groups: np.ndarray, sets: list[np.ndarray], percent: int
               ) -> list[tuple[int, int]]:
     """Pairs of different groups that any two similar sets connect.
 
-    Counts shared shingles of all pairs at once, as products of 0/1 matrices.
+    Counts shared shingles of all pairs at once, as products of 0/1 matrices. All else is done in
+    strips of rows, as only the counts need room for all pairs.
     """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -171,15 +173,20 @@ def link_tile(groups: np.ndarray, sets: list[np.ndarray], percent: int
     common = np.zeros((len(sets), len(sets)), dtype=np.float32)
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
+    strips = [slice(top, top + STRIP) for top in range(0, len(sets), STRIP)]
     width = 2048
     for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, (first, first + width))
         held = np.zeros((len(sets), width), dtype=np.float32)
         held[owner[a:b], column[a:b] - first] = 1
-        common += held @ held.T
-    linked = _similar(np.rint(common).astype(np.int64), sizes[:, None], sizes[None, :], percent)
-    left, right = np.nonzero(linked & (groups[:, None] < groups[None, :]))
-    return sorted(set(zip(groups[left].tolist(), groups[right].tolist())))
+        for strip in strips:
+            common[strip] += held[strip] @ held.T
+    links: set[tuple[int, int]] = set()
+    for strip in strips:
+        linked = _similar(np.rint(common[strip]).astype(np.int64), sizes[strip, None], sizes, percent)
+        left, right = np.nonzero(linked & (groups[strip, None] < groups))
+        links.update(zip(groups[strip][left].tolist(), groups[right].tolist()))
+    return sorted(links)
 
 
 def _link_rest(open_: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:

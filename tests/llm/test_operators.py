@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -105,6 +106,17 @@ def test_tile_links_match_pairs():
     assert set(near_duplicates.link_tile(np.arange(40), sets, 60)) == want
 
 
+def test_a_full_tile_needs_little_memory():
+    """Two groups of near copies that fill a pair of tiles, each with links to the other."""
+    sets = [np.append(np.arange(50), 100 + i).astype(np.uint64) for i in range(3000)]
+    tracemalloc.start()
+    links = near_duplicates.link_tile(np.arange(3000) % 2, sets, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links == [(0, 1)]
+    assert peak < 120e6
+
+
 def test_language_model_base_and_gain(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(f"w{(rng.randint(0, 9) + k) % 12}" if k % 2 else f"w{k % 12}"
