@@ -27,6 +27,8 @@ VALUE_BITS = 16
 # Documents compared at once in the second step, and rows of their matrix worked on at once.
 TILE = 1500
 STRIP = 128
+# Bits of the map that finds wanted documents without a shuffle of all texts; 8 MB in all.
+FILTER_BITS = 1 << 26
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, size=CHUNKS * CHUNK_VALUES,
                                            dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -95,6 +97,19 @@ def _sketch(docs: DataFrame, size: int) -> DataFrame:
         sketch, "doc_id long, text_hash long, n_shingles long, set long, keys array<long>")
 
 
+def likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows of ``docs`` with a ``doc_id`` in ``wanted``, and few others.
+
+    Hashed ids are looked up in a bitmap of fixed size that every task has, so no text is shuffled.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bits = wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10)
+    return (docs.withColumn("_bucket", bucket).join(F.broadcast(bits), "_bucket")
+            .where(F.getbit(byte.cast("int"), (bit % 8).cast("int")) == 1).select(docs.columns))
+
+
 def _full_texts(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """``set`` and a text that has its shingles, for each wanted (doc_id, set).
 
@@ -108,8 +123,7 @@ def _full_texts(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                     [pa.array(_set_names(*shingle_sets(texts, size))),
                      pa.array([pack_text(t) for t in texts], pa.binary())], names=["set", "packed"])
 
-    own = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
-    return (own.mapInArrow(pack, "set long, packed binary")
+    return (likely_among(docs, wanted).select("text").mapInArrow(pack, "set long, packed binary")
             .join(wanted.select("set").distinct(), "set", "left_semi")
             .dropDuplicates(["set"]))
 
@@ -238,7 +252,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
         rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
              F.first("keys").alias("keys")), "near-distinct")
-    keyed = distinct.select("set", F.explode("keys").alias("key"))
+    # Dealt out by key once, both to find the pivots and to join them.
+    keyed = distinct.select("set", F.explode("keys").alias("key")).repartition("key")
     pivots = (keyed.groupBy("key").agg(F.min("set").alias("pivot"), F.count("*").alias("_n"))
               .where("_n > 1").drop("_n"))
     shared = materialize(keyed.join(pivots, "key"), "near-shared")

@@ -77,6 +77,18 @@ def test_near_duplicates_match_all_pairs(spark, prose):
         i: (len(sets[i]), group[i]) for i in range(len(sets))}
 
 
+def test_wanted_texts_are_found_without_a_shuffle_of_all(spark):
+    """Every wanted row comes, repeated ones too, few others do, and only ids are shuffled."""
+    docs = spark.range(-3000, 3000).selectExpr("id AS doc_id", "CAST(id AS string) AS text")
+    docs = docs.unionByName(docs.where("doc_id = 7"))
+    found = near_duplicates.likely_among(docs, docs.where("doc_id % 7 = 0").select("doc_id"))
+    ids = [r.doc_id for r in found.collect()]
+    want = [i for i in range(-3000, 3000) if i % 7 == 0] + [7]
+    assert not Counter(want) - Counter(ids) and len(ids) < len(want) + 20
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan and found.columns == ["doc_id", "text"]
+
+
 def test_near_duplicates_of_odd_rows(spark):
     got = near_duplicates.group_near_duplicates(frame(spark, ODD), words=2).collect()
     assert len(got) == len(ODD)
