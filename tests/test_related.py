@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
+from sitemigrate.operators import packed
+from sitemigrate.plans import related as plans
 from sitemigrate.plans.related import related, related_posts_approx
 
 from .conftest import duck, odd_dir, sf_dir
@@ -60,3 +65,30 @@ def test_few_words_and_many(spark):
         (1, 2): 1.0, (1, 6): 0.5, (2, 6): 0.5, (4, 5): 3900 / 4900, (4, 6): 1 / 4901,
         (5, 6): 1 / 3901}.items() for pair in ((a, b), (b, a))}
     assert related(df.where("false")).collect() == []
+
+
+def test_bytes_sent_for_a_post(spark):
+    """Meetings, partners and their words take few bytes, and parts of any number agree."""
+    draw = np.random.default_rng(5)
+    sets = {int(i): sorted({int(w) << 40 for w in draw.zipf(1.3, 12) if w < 3000} | {1 << 39})
+            for i in draw.choice(10 ** 6, 3000, replace=False)}
+    table = pa.table({"post_id": list(sets), "words": pa.array(sets.values(), pa.list_(pa.int64()))})
+    entries = plans._entries(spark.createDataFrame(table)).orderBy("run", "next", "post_id").toArrow()
+    results = []
+    for parts in (1, 3):
+        part = packed.part_of(table["post_id"].to_numpy(), parts)
+        owned = [table.filter(pa.array(part == p)) for p in range(parts)]
+
+        def dealt(rows: pa.Table) -> list[pa.Table]:
+            return [rows.filter(pc.equal(rows["part"], p)) for p in range(parts)]
+
+        met = pa.Table.from_batches(plans._neighbours(parts)(entries.to_batches(max_chunksize=999)))
+        picked = pa.concat_tables(map(plans._picks(parts), dealt(met), owned))
+        scored = pa.concat_tables(map(plans._similarities(parts, 5), dealt(picked), owned))
+        assert met.nbytes + picked.nbytes + scored.nbytes < 4000 * len(sets)
+        results.append(pa.concat_tables(map(plans._best(5), dealt(scored))).sort_by(
+            [("post_id", "ascending"), ("rank", "ascending")]).to_pylist())
+    assert results[0] == results[1] and len(results[0]) == 5 * len(sets)
+    for row in results[0][:500]:
+        a, b = set(sets[row["post_id"]]), set(sets[row["related_id"]])
+        assert row["similarity"] == len(a & b) / len(a | b)
