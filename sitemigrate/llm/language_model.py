@@ -29,6 +29,9 @@ _STEPS, _OCTAVES = 4, 40
 _START = np.uint64(0x5851F42D4C957F2D)
 _END = np.uint64(0x14057B7EF767814F)
 
+# Tokens whose estimates are mixed at once.
+_MIXED = 1 << 16
+
 # Marks the numbers of blocks that hold held-out documents.
 _APART = 1 << 62
 SCORES = ("doc_id long, learns boolean, n_tokens long, n_known long, train_tokens long, "
@@ -192,17 +195,20 @@ def score_texts(docs: DataFrame, learns: Column, order: int = ORDER) -> DataFram
     # word of context.
     parts = ex.part_count(ex.text_bytes(blocks) * max(1, order - 1) // 6)
 
+    def counted(block: ex.Block) -> pa.RecordBatch:
+        tokens, bounds = token_hashes(block.pieces())
+        keys, place, starts = number_keys(grams(tokens, bounds, order), len(block.texts))
+        learned = np.repeat(block.flags, np.diff(bounds))
+        counts = np.bincount(starts, weights=block.flags, minlength=len(keys))
+        for own in place:
+            counts += np.bincount(own, weights=learned, minlength=len(keys))
+        return ex.send_keys(block.number, keys, counts, parts)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.record_batches(batches):
             for row in range(batch.num_rows):
-                block = ex.Block.of(batch, row)
-                tokens, bounds = token_hashes(block.pieces())
-                keys, place, starts = number_keys(grams(tokens, bounds, order), len(block.texts))
-                learned = np.repeat(block.flags, np.diff(bounds))
-                counts = np.bincount(starts, weights=block.flags, minlength=len(keys))
-                for own in place:
-                    counts += np.bincount(own, weights=learned, minlength=len(keys))
-                yield ex.send_keys(block.number, keys, counts, parts)
+                yield counted(ex.Block.of(batch, row))
+                ta.release_memory()
 
     totals = materialize(ex.add_up(blocks.mapInArrow(send, ex.KEYS), _held_apart), "gram-totals")
 
@@ -223,23 +229,27 @@ def score_texts(docs: DataFrame, learns: Column, order: int = ORDER) -> DataFram
 
 def _with_totals(blocks: DataFrame, totals: DataFrame,
                  function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def apply(table: pa.Table, totals: pa.Table) -> pa.Table:
+        found = function(table, totals)
+        ta.release_memory()
+        return found
+
     return (blocks.groupBy("block").cogroup(totals.groupBy("block"))
-            .applyInArrow(function, schema))
+            .applyInArrow(apply, schema))
 
 
-def _looked_up(table: pa.Table, totals: pa.Table, order: int
+def _looked_up(table: pa.Table, totals: np.ndarray, order: int
                ) -> tuple[ex.Block, np.ndarray, np.ndarray]:
     """A block, its text bounds, and the totals of each token's n-grams and their contexts.
 
-    Each word is followed by a token, so a context is as frequent as the n-gram before.
+    ``totals`` has one for each key of the block. Each word is followed by a token, so a context is as frequent as the n-gram before.
     """
     block = ex.Block.of(table)
     tokens, bounds = token_hashes(block.pieces())
     _, place, starts = number_keys(grams(tokens, bounds, order), len(block.texts))
-    found = ex.answers(totals).astype(np.int64)
-    counts = found[place]
+    counts = totals[place]
     contexts = np.roll(counts[:-1], 1, axis=1)
-    contexts[:, bounds[:-1]] = found[starts]
+    contexts[:, bounds[:-1]] = totals[starts]
     return block, bounds, np.concatenate((counts, contexts))
 
 
@@ -249,9 +259,10 @@ def _held_out_cells(order: int, n_train: int, n_words: int
     names = ["bucket", *(f"e{i}" for i in range(order + 1)), "n"]
 
     def gather(table: pa.Table, totals: pa.Table) -> pa.Table:
-        _, _, counts = _looked_up(table, totals, order)
+        every, apart = ex.answers(totals).astype(np.int64).T
+        _, _, counts = _looked_up(table, every - apart, order)
         kept = n_train * (1 - 1 / HELD_OUT)
-        bucket, estimates = _estimates(list(counts[..., 0] - counts[..., 1]), kept, n_words)
+        bucket, estimates = _estimates(list(counts), kept, n_words)
         rows, times = np.unique(np.vstack((bucket, _cell(estimates))), axis=1, return_counts=True)
         found = dict(zip(names, [*rows, times]))
         return pa.table({c: pa.array(found[c].astype(np.int64))
@@ -263,13 +274,18 @@ def _held_out_cells(order: int, n_train: int, n_words: int
 def _scores(order: int, n_train: int, n_words: int, weights: dict[int, np.ndarray]
             ) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Rows of SCORES for a block."""
-    def score(table: pa.Table, totals: pa.Table) -> pa.Table:
-        block, bounds, counts = _looked_up(table, totals, order)
-        counts = counts[..., 0]
+    def mixed(counts: np.ndarray) -> np.ndarray:
         # Weights were learned on the counts that remain without the held-out texts.
         bucket, estimates = _estimates(list(counts), n_train, n_words, 1 - 1 / HELD_OUT)
         buckets, own = np.unique(bucket, return_inverse=True)
         mix = weights_of(buckets, weights, order)[own]
+        return np.log10((mix * estimates.T).sum(axis=1))
+
+    def score(table: pa.Table, totals: pa.Table) -> pa.Table:
+        block, bounds, counts = _looked_up(
+            table, ex.answers(totals)[:, 0].astype(np.int64), order)
+        logs = np.concatenate([mixed(counts[:, i:i + _MIXED])
+                               for i in range(0, counts.shape[1], _MIXED)])
         text_of = np.repeat(np.arange(len(block.texts)), np.diff(bounds))
 
         def per_text(values: np.ndarray) -> np.ndarray:
@@ -282,7 +298,7 @@ def _scores(order: int, n_train: int, n_words: int, weights: dict[int, np.ndarra
             "n_known": pa.array(per_text(counts[0] > 0).astype(np.int64)),
             "train_tokens": pa.array([n_train] * len(block.texts), pa.int64()),
             "base_score": pa.array(per_text(base)),
-            "score": pa.array(per_text(np.log10((mix * estimates.T).sum(axis=1))))})
+            "score": pa.array(per_text(logs))})
 
     return score
 

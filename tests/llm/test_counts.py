@@ -1,6 +1,9 @@
 """Corpus counts beyond 32 bits, and language models of very few texts."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sitemigrate.llm import exchange, language_model, repeats
@@ -45,3 +48,21 @@ def test_keys_of_repeats_spread_over_all_parts():
     keys = np.concatenate(repeats._digits(block, 200))
     share = np.bincount((keys >> np.uint64(60)).astype(int), minlength=16) / len(keys)
     assert share.max() < 2 / 16
+
+
+def test_scores_of_a_block_take_little_memory():
+    """Arrays of a block with half a million tokens, beside its text and totals."""
+    draw = np.random.default_rng(3)
+    texts = [b" ".join(b"%d" % w for w in draw.integers(0, 50000, 1000)) for _ in range(500)]
+    block = exchange.Block(1, np.arange(500), np.ones(500, np.uint8), texts)
+    tokens, bounds = language_model.token_hashes(block.pieces())
+    keys = language_model.number_keys(language_model.grams(tokens, bounds, 3), len(texts))[0]
+    totals = pa.table({"part": [0], "totals": [
+        bytes([2]) + exchange.planes(np.ones(len(keys))) + exchange.planes(np.zeros(len(keys)))]})
+    score = language_model._scores(3, len(tokens), 50001, {0: np.full(4, 0.25)})
+    table = pa.Table.from_batches([block.row(False)])
+    tracemalloc.start()
+    rows = score(table, totals)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows.num_rows == 500 and peak < 190 * len(tokens), peak / len(tokens)
